@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martworks.functions.text import strip
+from martworks.functions.text import strip, strip_sql
 
 # A decimal number: optional sign, digits with at most one point, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -51,20 +51,28 @@ def parse_columns(
 ) -> DataFrame:
     """Type several text columns in place, with the same rules as the single-column parsers.
 
-    The work is split into three projections (strip, parse, range check) so
-    each stripped text and parsed number is computed once per row, instead of
-    being repeated inside every expression that reads it.
+    The work is split into two projections (strip and parse, then range
+    check) so each stripped text and parsed number is computed once per row
+    instead of being repeated inside every expression that reads it. The
+    expressions are written as SQL text, so a wide table is typed with one
+    parse per column rather than one driver round trip per operator.
     """
     numbers = [*doubles, *integers]
-    df = df.withColumns({c: strip(F.col(c)) for c in [*numbers, *timestamps]})
-    parsed = {c: F.when(F.col(c).rlike(NUMBER_PATTERN), F.col(c).try_cast("double")) for c in numbers}
-    parsed.update({c: F.when(F.col(c).rlike(TIMESTAMP_PATTERN), F.col(c).try_cast("timestamp_ntz")) for c in timestamps})
+    number_re = NUMBER_PATTERN.replace("\\", "\\\\")
+    stamp_re = TIMESTAMP_PATTERN.replace("\\", "\\\\")
+    parsed = {}
+    for c in numbers:
+        t = strip_sql(f"`{c}`")
+        parsed[c] = F.expr(f"CASE WHEN {t} RLIKE '{number_re}' THEN try_cast({t} AS DOUBLE) END")
+    for c in timestamps:
+        t = strip_sql(f"`{c}`")
+        parsed[c] = F.expr(f"CASE WHEN {t} RLIKE '{stamp_re}' THEN try_cast({t} AS TIMESTAMP_NTZ) END")
     df = df.withColumns(parsed)
-    finite = {c: F.when(F.abs(F.col(c)) != F.lit(float("inf")), F.col(c)) for c in doubles}
-    finite.update(
+    checked = {c: F.expr(f"CASE WHEN abs(`{c}`) != double('inf') THEN `{c}` END") for c in doubles}
+    checked.update(
         {
-            c: F.when((F.abs(F.col(c)) != F.lit(float("inf"))) & (F.rint(F.col(c)) == F.col(c)), F.col(c).try_cast("bigint"))
+            c: F.expr(f"CASE WHEN abs(`{c}`) != double('inf') AND rint(`{c}`) = `{c}` THEN try_cast(`{c}` AS BIGINT) END")
             for c in integers
         }
     )
-    return df.withColumns(finite)
+    return df.withColumns(checked)

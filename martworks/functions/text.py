@@ -17,6 +17,23 @@ WHITESPACE = (
 )
 
 
+def _sql_literal(text: str) -> str:
+    return "'" + "".join(f"\\u{ord(ch):04x}" if not ch.isalnum() else ch for ch in text) + "'"
+
+
+# The same sets as Spark SQL text, for expressions built over many columns at once.
+NULL_TOKENS_SQL = "(" + ", ".join(_sql_literal(t) for t in NULL_TOKENS) + ")"
+WHITESPACE_SQL = _sql_literal(WHITESPACE)
+
+
+def null_if_token_sql(column: str) -> str:
+    return f"CASE WHEN `{column}` IN {NULL_TOKENS_SQL} THEN NULL ELSE `{column}` END"
+
+
+def strip_sql(expr: str) -> str:
+    return f"btrim({expr}, {WHITESPACE_SQL})"
+
+
 def null_if_token(c: Column) -> Column:
     """Null when the cell is null or exactly one of the null tokens."""
     return F.when(~c.isin(*NULL_TOKENS), c)

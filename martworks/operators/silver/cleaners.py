@@ -22,13 +22,13 @@ from pyspark.sql import types as T
 
 from martworks import schemas
 from martworks.functions import (
-    null_if_token,
     pad_zip,
     strip,
     strip_lower,
     strip_upper,
 )
 from martworks.functions.parse import parse_columns
+from martworks.functions.text import null_if_token_sql
 from martworks.operators.dedup import dedup_rows, keep_first
 from martworks.operators.quality import Rule, passed_rows, rejected_rows, tag_failures
 from martworks.schemas import LINEAGE, TableSpec
@@ -142,11 +142,12 @@ RULES: dict[str, tuple[Rule, ...]] = {
 def read_tokens(landed: DataFrame, spec: TableSpec) -> DataFrame:
     """Business columns with null tokens mapped to null; missing optional columns as nulls."""
     present = set(landed.columns)
-    cols = {
-        c: (null_if_token(F.col(c).cast("string")) if c in present else F.lit(None).cast("string"))
+    exprs = [
+        (f"{null_if_token_sql(c)} AS `{c}`" if c in present else f"CAST(NULL AS STRING) AS `{c}`")
         for c in spec.column_names
-    }
-    return landed.withColumns(cols)
+    ]
+    others = [f"`{c}`" for c in landed.columns if c not in spec.column_names]
+    return landed.selectExpr(*exprs, *others)
 
 
 def _finish(df: DataFrame, spec: TableSpec, typed: dict[str, object]) -> DataFrame:

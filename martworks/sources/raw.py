@@ -21,9 +21,13 @@ def raw_path(root: str, spec: TableSpec) -> str:
 
 
 def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """The landed rows of one table (business columns as text, plus lineage)."""
+    """The landed rows of one table (business columns as text, plus lineage).
+
+    The landing schema is declared rather than inferred, so no file footer is
+    read to plan the scan and a column missing from a file reads as null.
+    """
     spec = TABLES[table]
-    return spark.read.parquet(raw_path(root, spec))
+    return spark.read.schema(spec.raw_schema).parquet(raw_path(root, spec))
 
 
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
