@@ -7,7 +7,7 @@ FROM (
            MIN(order_purchase_date) AS first_order_date,
            MAX(order_purchase_date) AS last_order_date,
            COUNT(DISTINCT order_id) AS total_orders,
-           COUNT_IF(is_delivered) AS delivered_orders,
+           COUNT(*) FILTER (WHERE is_delivered) AS delivered_orders,
            CAST(COALESCE(SUM(items_sold), 0) AS BIGINT) AS total_items,
            CAST(COALESCE(SUM(CAST(round(payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS total_payment_value,
            CAST(SUM(CAST(round(payment_value * 100) AS BIGINT)) AS DOUBLE) / 100 / COUNT(payment_value) AS avg_order_value,

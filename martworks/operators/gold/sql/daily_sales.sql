@@ -1,7 +1,7 @@
 -- Sales per purchase day.
 SELECT order_purchase_date,
        COUNT(DISTINCT order_id) AS total_orders,
-       COUNT_IF(is_delivered) AS delivered_orders,
+       COUNT(*) FILTER (WHERE is_delivered) AS delivered_orders,
        COUNT(DISTINCT customer_unique_id) AS unique_customers,
        CAST(COALESCE(SUM(items_sold), 0) AS BIGINT) AS items_sold,
        CAST(COALESCE(SUM(CAST(round(product_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS product_revenue,

@@ -3,7 +3,7 @@ SELECT *, (roundbankers(((CAST(late_orders AS DOUBLE) / NULLIF(CAST(total_orders
 FROM (
     SELECT customer_state, delay_status,
            COUNT(DISTINCT order_id) AS total_orders,
-           COUNT_IF(is_late_delivery) AS late_orders,
+           COUNT(*) FILTER (WHERE is_late_delivery) AS late_orders,
            CAST(SUM(delivery_days) AS DOUBLE) / COUNT(delivery_days) AS avg_delivery_days,
            CAST(SUM(estimated_delivery_days) AS DOUBLE) / COUNT(estimated_delivery_days) AS avg_estimated_delivery_days,
            CAST(SUM(delivery_delay_days) AS DOUBLE) / COUNT(delivery_delay_days) AS avg_delay_days,

@@ -7,7 +7,7 @@ FROM (
            CAST(SUM(CAST(round(payment_value * 100) AS BIGINT)) AS DOUBLE) / 100 / COUNT(payment_value) AS avg_payment_value,
            CAST(SUM(delivery_days) AS DOUBLE) / COUNT(delivery_days) AS avg_delivery_days,
            CAST(SUM(delivery_delay_days) AS DOUBLE) / COUNT(delivery_delay_days) AS avg_delay_days,
-           COUNT_IF(is_late_delivery) AS late_orders
+           COUNT(*) FILTER (WHERE is_late_delivery) AS late_orders
     FROM (
         SELECT r.order_id, r.review_score, r.review_comment_message IS NOT NULL AS has_comment,
                o.payment_value, o.delivery_days, o.delivery_delay_days, o.is_late_delivery
