@@ -94,19 +94,23 @@ def clv_histogram(clv: DataFrame, bins: int = 20) -> DataFrame:
     Bin b holds lo + (b-1)w <= v < lo + bw with w = (hi - lo) / bins; the
     maximum falls in the last bin and equal values all fall in bin 1. The
     arithmetic guess ``floor((v - lo) / w) + 1`` is corrected against the
-    published edges so a value on an edge lands where the edges say.
+    published edges so a value on an edge lands where the edges say. The
+    range is one scalar subquery attached once as a column.
     """
     values = clv.select(F.col("total_payment_value").alias("v")).where(F.col("v").isNotNull())
-    stats = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
-    width = (hi - lo) / F.lit(float(bins))
+    edges = values.agg(
+        F.struct(
+            F.min("v").alias("lo"),
+            ((F.max("v") - F.min("v")) / F.lit(float(bins))).alias("w"),
+        )
+    ).scalar()
+    lo, width = F.col("_range.lo"), F.col("_range.w")
 
     def low_edge(b):
         return lo + (b - 1) * width
 
     guess = F.least(F.greatest(F.floor((F.col("v") - lo) / width) + 1, F.lit(1)), F.lit(bins))
-    binned = values.withColumn("_b", F.when(width > 0, guess).otherwise(F.lit(1)))
+    binned = values.withColumn("_range", edges).withColumn("_b", F.when(width > 0, guess).otherwise(F.lit(1)))
     binned = binned.withColumn(
         "_b",
         F.when((width > 0) & (F.col("_b") > 1) & (F.col("v") < low_edge(F.col("_b"))), F.col("_b") - 1)
@@ -114,7 +118,7 @@ def clv_histogram(clv: DataFrame, bins: int = 20) -> DataFrame:
         .otherwise(F.col("_b")),
     )
     counts = binned.groupBy(F.col("_b").cast("bigint").alias("bin")).agg(F.count(F.lit(1)).alias("customers"))
-    all_bins = values.sparkSession.range(1, bins + 1).select(F.col("id").alias("bin"))
+    all_bins = values.sparkSession.range(1, bins + 1).select(F.col("id").alias("bin")).withColumn("_range", edges)
     return (
         all_bins.join(counts, "bin", "left")
         .select(

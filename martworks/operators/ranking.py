@@ -67,14 +67,14 @@ def dense_rank_desc(df: DataFrame, value: str, rank_col: str) -> DataFrame:
 def exact_median(df: DataFrame, column: str) -> Column:
     """Exact median of ``column`` (mean of the two middle values) as a scalar subquery."""
     values = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-    total = values.agg(F.sum("_n")).scalar()
-    placed = positions_before(values, "_v", weight="_n")
-    low_pos = F.floor((total - 1) / 2)
-    high_pos = F.floor(total / 2)
+    placed = positions_before(values, "_v", weight="_n").withColumn("_total", values.agg(F.sum("_n")).scalar())
+    placed = placed.withColumns(
+        {"_low_pos": F.floor((F.col("_total") - 1) / 2), "_high_pos": F.floor(F.col("_total") / 2)}
+    )
 
-    def holds(pos: Column) -> Column:
-        return (F.col("_before") <= pos) & (F.col("_before") + F.col("_n") > pos)
+    def holds(pos: str) -> Column:
+        return (F.col("_before") <= F.col(pos)) & (F.col("_before") + F.col("_n") > F.col(pos))
 
     return placed.agg(
-        (F.min(F.when(holds(low_pos), F.col("_v"))) + F.min(F.when(holds(high_pos), F.col("_v")))) / F.lit(2.0)
+        (F.min(F.when(holds("_low_pos"), F.col("_v"))) + F.min(F.when(holds("_high_pos"), F.col("_v")))) / F.lit(2.0)
     ).scalar()
