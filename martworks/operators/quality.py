@@ -74,6 +74,12 @@ def rejected_rows(tagged: DataFrame, columns: Sequence[str], clock: datetime | N
     )
 
 
+RULE_REPORT_SCHEMA = (
+    "table_name string, rule_id string, rule_description string, total_records bigint, passed_records bigint, "
+    "failed_records bigint, pass_rate_pct double, status string, execution_timestamp timestamp_ntz"
+)
+
+
 def rule_status(pass_rate_pct: Column) -> Column:
     """PASS at 99% or more, WARN at 95% or more, else FAIL."""
     return F.when(pass_rate_pct >= 99, "PASS").when(pass_rate_pct >= 95, "WARN").otherwise("FAIL")

@@ -4,14 +4,20 @@ Each job returns its log as a small DataFrame (one row per table or mart)
 and writes it to the lake. Stages read only what the previous stage wrote,
 so a full refresh can be restarted after a stop at any point: Bronze only
 gains exact repeats, which Silver removes, and every Silver, quarantine,
-report and Gold table is published as a new version (see
-``martworks.sources.sinks``), so the final contents equal those of one
-uninterrupted run.
+report and Gold table is written as a new version and made current by one
+commit at the end of its job (see ``martworks.sources.sinks``), so the final
+contents equal those of one uninterrupted run.
+
+Independent tables are processed concurrently from a small thread pool:
+Spark schedules the jobs of different threads side by side, which keeps the
+cluster busy while small tables run next to large ones.
 """
 
 from __future__ import annotations
 
 import secrets
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -20,7 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.operators.gold.marts import MARTS
-from martworks.operators.quality import rule_report
+from martworks.operators.quality import RULE_REPORT_SCHEMA, clock_literal, rule_report
 from martworks.operators.silver import RULES
 from martworks.plans.model import Marketplace, RawSilver, StoredSilver
 from martworks.schemas import BRONZE_ROW_ORDER, LINEAGE, TABLES
@@ -41,6 +47,9 @@ GOLD_INPUTS = tuple(name for name in TABLES if name != "geolocation")
 
 SUCCESS, SKIPPED, FAILED = "SUCCESS", "SKIPPED", "FAILED"
 
+# Tables processed at the same time within one job.
+DEFAULT_PARALLELISM = 4
+
 
 class JobFailed(RuntimeError):
     """Raised at the end of a job when at least one table failed."""
@@ -54,12 +63,30 @@ class RunContext:
     clock: datetime
     ingestion_date: date
     run_id: str
+    parallelism: int = DEFAULT_PARALLELISM
 
     @classmethod
-    def start(cls, lake: str, clock: datetime | None = None, ingestion_date: date | None = None) -> RunContext:
+    def start(
+        cls,
+        lake: str,
+        clock: datetime | None = None,
+        ingestion_date: date | None = None,
+        parallelism: int = DEFAULT_PARALLELISM,
+    ) -> RunContext:
         clock = clock or datetime.now()
         day = ingestion_date or clock.date()
-        return cls(lake, clock, day, f"{clock:%Y%m%dT%H%M%S%f}_{secrets.token_hex(3)}")
+        return cls(lake, clock, day, f"{clock:%Y%m%dT%H%M%S%f}_{secrets.token_hex(3)}", parallelism)
+
+
+def _each(ctx: RunContext, names: Iterable[str], work: Callable[[str], object]) -> list:
+    """Run ``work`` for every name, a few at a time, keeping the input order of results."""
+    names = list(names)
+    with ThreadPoolExecutor(max_workers=max(1, min(ctx.parallelism, len(names) or 1))) as pool:
+        return list(pool.map(work, names))
+
+
+def _error(exc: Exception) -> str:
+    return f"{type(exc).__name__}: {exc}"[:2000]
 
 
 def bronze_ingest(
@@ -72,26 +99,28 @@ def bronze_ingest(
     """Land every raw table under one batch and log each table's outcome.
 
     SUCCESS when written, SKIPPED when the table has no rows (nothing is
-    written), FAILED when it cannot be read or written.
+    written), FAILED when it cannot be read or written. The log rows are
+    appended to the lake's persistent ingestion log.
     """
     batch_id = bronze.new_batch_id(ctx.ingestion_date)
-    log = []
-    for name in tables:
+
+    def land(name: str) -> tuple:
         spec = TABLES[name]
         source = raw_path(raw_root, spec)
         try:
             landed = spark.read.parquet(source)
             if landed.isEmpty():
-                log.append((name, source, 0, SKIPPED, None, batch_id, ctx.clock))
-                continue
+                return (name, source, 0, SKIPPED, None, batch_id, ctx.clock)
             counted = Observation()
             stamped = bronze.add_audit_columns(landed, spec, ctx.clock, batch_id, ctx.ingestion_date)
             bronze.append_batch(stamped.observe(counted, F.count(F.lit(1)).alias("rows")), ctx.lake, name)
-            log.append((name, source, int(counted.get["rows"]), SUCCESS, None, batch_id, ctx.clock))
+            return (name, source, int(counted.get["rows"]), SUCCESS, None, batch_id, ctx.clock)
         except Exception as exc:
-            log.append((name, source, 0, FAILED, f"{type(exc).__name__}: {exc}"[:2000], batch_id, ctx.clock))
+            return (name, source, 0, FAILED, _error(exc), batch_id, ctx.clock)
+
+    log = _each(ctx, tables, land)
     result = spark.createDataFrame(log, INGESTION_LOG_SCHEMA)
-    result.write.mode("append").parquet(f"{ctx.lake.rstrip('/')}/logs/ingestion_log")
+    result.coalesce(1).write.mode("append").parquet(f"{ctx.lake.rstrip('/')}/logs/ingestion_log")
     if fail_at_end and any(row[3] == FAILED for row in log):
         raise JobFailed(f"bronze ingestion failed for {[r[0] for r in log if r[3] == FAILED]}")
     return result
@@ -108,83 +137,87 @@ def silver_build(
     Rows of several batches are ordered by landing time, batch, then file
     order. Each table's tagged frame is persisted once and feeds the Silver
     write, the quarantine write and the rule counts. A failed table does not
-    stop the others.
+    stop the others; the versions of the tables that succeeded are committed
+    together at the end.
     """
-    landed_by_table: dict[str, DataFrame] = {}
+    source = RawSilver(lambda name: bronze.latest_partition_scan(spark, ctx.lake, name), order_by=BRONZE_ROW_ORDER)
 
-    def landed(name: str) -> DataFrame:
-        if name not in landed_by_table:
-            landed_by_table[name] = bronze.latest_partition_scan(spark, ctx.lake, name)
-        return landed_by_table[name]
-
-    source = RawSilver(landed, order_by=BRONZE_ROW_ORDER)
-    log = []
-    reports = []
-    for name in tables:
+    def build(name: str):
         spec = TABLES[name]
         tagged = None
         try:
-            bronze_rows = landed(name).count()
+            bronze_rows = bronze.latest_partition_scan(spark, ctx.lake, name).count()
             tagged = source.tagged(name).persist(StorageLevel.MEMORY_AND_DISK)
             clean = tagged.where(F.col("dq_rule_id").isNull()).select(*spec.column_names, *LINEAGE)
             rejected = tagged.where(F.col("dq_rule_id").isNotNull()).select(
                 *spec.column_names,
                 "dq_failure_reason",
                 "dq_rule_id",
-                F.lit(ctx.clock.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz").alias("rejection_timestamp"),
+                clock_literal(ctx.clock).alias("rejection_timestamp"),
             )
-            silver_rows = sinks.publish(clean, ctx.lake, "silver", name, ctx.run_id, ctx.clock).rows
-            rejected_rows = sinks.publish(rejected, ctx.lake, "rejected", name, ctx.run_id, ctx.clock).rows
-            reports.append(_materialise(spark, rule_report(tagged, name, RULES[name], ctx.clock)))
-            log.append((name, bronze_rows, silver_rows, rejected_rows, SUCCESS))
+            silver = sinks.write_version(clean, ctx.lake, "silver", name, ctx.run_id)
+            quarantine = sinks.write_version(rejected, ctx.lake, "rejected", name, ctx.run_id)
+            report = rule_report(tagged, name, RULES[name], ctx.clock).collect()
+            row = (name, bronze_rows, silver.rows, quarantine.rows, SUCCESS)
+            return row, [silver, quarantine], report
         except Exception:
-            log.append((name, 0, 0, 0, FAILED))
+            return (name, 0, 0, 0, FAILED), [], []
         finally:
             if tagged is not None:
                 tagged.unpersist()
-    if reports:
-        report = reports[0]
-        for r in reports[1:]:
-            report = report.unionByName(r)
-        sinks.publish(report, ctx.lake, "report", "dq_report", ctx.run_id, ctx.clock)
+
+    results = _each(ctx, tables, build)
+    versions = [v for _, vs, _ in results for v in vs]
+    report_rows = [r for _, _, rows in results for r in rows]
+    if report_rows:
+        report = spark.createDataFrame(report_rows, RULE_REPORT_SCHEMA)
+        versions.append(sinks.write_version(report, ctx.lake, "report", "dq_report", ctx.run_id))
+    sinks.commit(spark, ctx.lake, versions, ctx.clock)
+    log = [row for row, _, _ in results]
     result = spark.createDataFrame(log, SILVER_LOG_SCHEMA)
     if fail_at_end and any(row[4] == FAILED for row in log):
         raise JobFailed(f"silver build failed for {[r[0] for r in log if r[4] == FAILED]}")
     return result
 
 
-def _materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Collect a report that is bounded by the number of rules into a local DataFrame."""
-    return spark.createDataFrame(df.collect(), df.schema)
-
-
 def gold_build(spark: SparkSession, ctx: RunContext) -> DataFrame:
     """Build the nine marts from the current Silver tables, publish them and register views.
 
     The order-grain and item-grain base tables are written once and read
     back, so the nine marts share them and their lineage is cut there.
     """
-    for name in GOLD_INPUTS:
-        if sinks.current_path(spark, ctx.lake, "silver", name) is None:
-            raise FileNotFoundError(f"Silver table {name} is missing from {ctx.lake}")
-    stored = StoredSilver(lambda name: sinks.read_current(spark, ctx.lake, "silver", name))
-    model = Marketplace(stored)
-    orders_base = sinks.publish(model.orders, ctx.lake, "gold_base", "orders", ctx.run_id, ctx.clock)
-    items_base = sinks.publish(model.items, ctx.lake, "gold_base", "order_items", ctx.run_id, ctx.clock)
-    model.__dict__["orders"] = spark.read.parquet(orders_base.path)
-    model.__dict__["items"] = spark.read.parquet(items_base.path)
-
-    log = []
-    for name in MARTS:
+    silver_paths = sinks.current_paths(spark, ctx.lake, "silver")
+    missing = [name for name in GOLD_INPUTS if name not in silver_paths]
+    if missing:
+        raise FileNotFoundError(f"Silver tables {missing} are missing from {ctx.lake}")
+    model = Marketplace(StoredSilver(lambda name: spark.read.parquet(silver_paths[name])))
+    base = dict(zip(("orders", "order_items"), _each(
+        ctx,
+        ("orders", "order_items"),
+        lambda name: sinks.write_version(
+            model.orders if name == "orders" else model.items, ctx.lake, "gold_base", name, ctx.run_id
+        ),
+    )))
+    model = Marketplace(
+        model.silver,
+        orders=spark.read.parquet(base["orders"].path),
+        items=spark.read.parquet(base["order_items"].path),
+    )
+
+    def build(name: str):
         try:
-            mart = model.mart(name)
-            rows = sinks.publish(mart, ctx.lake, "gold", name, ctx.run_id, ctx.clock).rows
-            log.append((name, rows, SUCCESS, None, ctx.clock))
+            version = sinks.write_version(model.mart(name), ctx.lake, "gold", name, ctx.run_id)
+            return (name, version.rows, SUCCESS, None, ctx.clock), version
         except Exception as exc:
-            log.append((name, 0, FAILED, f"{type(exc).__name__}: {exc}"[:2000], ctx.clock))
-    sinks.register_views(spark, ctx.lake, "gold", [r[0] for r in log if r[2] == SUCCESS])
+            return (name, 0, FAILED, _error(exc), ctx.clock), None
+
+    results = _each(ctx, MARTS, build)
+    log = [row for row, _ in results]
     result = spark.createDataFrame(log, GOLD_LOG_SCHEMA)
-    sinks.publish(result, ctx.lake, "logs", "gold_log", ctx.run_id, ctx.clock)
+    versions = [*base.values(), *(v for _, v in results if v is not None)]
+    versions.append(sinks.write_version(result, ctx.lake, "logs", "gold_log", ctx.run_id))
+    sinks.commit(spark, ctx.lake, versions, ctx.clock)
+    sinks.register_views(spark, ctx.lake, "gold", [r[0] for r in log if r[2] == SUCCESS])
     return result
 
 

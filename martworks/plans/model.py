@@ -74,8 +74,11 @@ class StoredSilver(SilverSource):
 class Marketplace:
     """Gold base tables and marts over a Silver source, built lazily and once."""
 
-    def __init__(self, silver: SilverSource):
+    def __init__(self, silver: SilverSource, orders: DataFrame | None = None, items: DataFrame | None = None):
+        """``orders`` and ``items`` replace the base tables, for example when read back from the lake."""
         self.silver = silver
+        self._orders = orders
+        self._items = items
 
     @cached_property
     def payments_by_order(self) -> DataFrame:
@@ -96,6 +99,8 @@ class Marketplace:
     @cached_property
     def orders(self) -> DataFrame:
         """Order-grain base table with row-order lineage."""
+        if self._orders is not None:
+            return self._orders
         s = self.silver
         return gold_base.orders_base(
             s.table("orders"),
@@ -108,6 +113,8 @@ class Marketplace:
     @cached_property
     def items(self) -> DataFrame:
         """Item-grain base table."""
+        if self._items is not None:
+            return self._items
         s = self.silver
         return gold_base.order_items_enriched(
             s.table("order_items"),

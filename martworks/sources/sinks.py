@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = "layer string, table_name string, run_id string, path string, row_count bigint, committed_at timestamp_ntz"
@@ -56,33 +56,47 @@ def verified_parquet_write(df: DataFrame, path: str) -> int:
     return read_back
 
 
+def write_version(df: DataFrame, lake: str, layer: str, table: str, run_id: str) -> Published:
+    """Write a new, not yet current, version of ``layer/table`` and verify its row count."""
+    path = table_path(lake, layer, table, run_id)
+    return Published(layer, table, run_id, path, verified_parquet_write(df, path))
+
+
+def commit(spark: SparkSession, lake: str, versions: list[Published], clock: datetime) -> None:
+    """Make the given versions current with one append to the commit log."""
+    if not versions:
+        return
+    rows = [(v.layer, v.table, v.run_id, v.path, v.rows, clock) for v in versions]
+    spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(_commit_log(lake))
+
+
 def publish(df: DataFrame, lake: str, layer: str, table: str, run_id: str, clock: datetime) -> Published:
     """Write a new version of ``layer/table`` and make it current."""
-    spark = df.sparkSession
-    path = table_path(lake, layer, table, run_id)
-    rows = verified_parquet_write(df, path)
-    commit = spark.createDataFrame(
-        [(layer, table, run_id, path, rows, clock)],
-        COMMIT_SCHEMA,
-    )
-    commit.write.mode("append").parquet(_commit_log(lake))
-    return Published(layer, table, run_id, path, rows)
+    version = write_version(df, lake, layer, table, run_id)
+    commit(df.sparkSession, lake, [version], clock)
+    return version
 
 
-def current_path(spark: SparkSession, lake: str, layer: str, table: str) -> str | None:
-    """Folder of the newest committed version of ``layer/table``, or None."""
+def current_paths(spark: SparkSession, lake: str, layer: str) -> dict[str, str]:
+    """Folder of the newest committed version of every table of ``layer``, from one read of the log."""
     try:
         commits = spark.read.schema(COMMIT_SCHEMA).parquet(_commit_log(lake))
     except Exception:
-        return None
-    latest = (
-        commits.where((F.col("layer") == layer) & (F.col("table_name") == table))
-        .orderBy(F.desc("committed_at"), F.desc("run_id"))
-        .select("path")
-        .limit(1)
+        return {}
+    newest = Window.partitionBy("table_name").orderBy(F.desc("committed_at"), F.desc("run_id"))
+    rows = (
+        commits.where(F.col("layer") == layer)
+        .withColumn("_rank", F.row_number().over(newest))
+        .where(F.col("_rank") == 1)
+        .select("table_name", "path")
         .collect()
     )
-    return latest[0]["path"] if latest else None
+    return {r["table_name"]: r["path"] for r in rows}
+
+
+def current_path(spark: SparkSession, lake: str, layer: str, table: str) -> str | None:
+    """Folder of the newest committed version of ``layer/table``, or None."""
+    return current_paths(spark, lake, layer).get(table)
 
 
 def read_current(spark: SparkSession, lake: str, layer: str, table: str) -> DataFrame:
@@ -94,5 +108,6 @@ def read_current(spark: SparkSession, lake: str, layer: str, table: str) -> Data
 
 def register_views(spark: SparkSession, lake: str, layer: str, tables) -> None:
     """Expose each table's current version as a temporary view of the same name."""
+    paths = current_paths(spark, lake, layer)
     for name in tables:
-        read_current(spark, lake, layer, name).createOrReplaceTempView(name)
+        spark.read.parquet(paths[name]).createOrReplaceTempView(name)
