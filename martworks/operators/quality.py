@@ -41,23 +41,30 @@ def clock_literal(clock: datetime | None) -> Column:
     return F.lit(clock.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def tag_failures(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add ``dq_rule_id`` and ``dq_failure_reason`` of the first failed rule (null when all pass)."""
-    rule_id = None
-    reason = None
-    for rule in rules:
-        if not rule.filtering:
-            continue
-        failed = ~rule.predicate()
-        rule_id = F.when(failed, F.lit(rule.rule_id)) if rule_id is None else rule_id.when(failed, F.lit(rule.rule_id))
-        reason = (
-            F.when(failed, F.lit(rule.description))
-            if reason is None
-            else reason.when(failed, F.lit(rule.description))
-        )
-    if rule_id is None:
-        rule_id = reason = F.lit(None).cast("string")
-    return df.withColumns({"dq_rule_id": rule_id, "dq_failure_reason": reason})
+    """Add ``dq_rule_id`` and ``dq_failure_reason`` of the first failed rule (null when all pass).
+
+    Each column is one ``CASE`` expression over all rules of the table, in
+    rule order, so the first failure wins.
+    """
+    filtering = [r for r in rules if r.filtering]
+    if not filtering:
+        return df.withColumns({"dq_rule_id": F.lit(None).cast("string"), "dq_failure_reason": F.lit(None).cast("string")})
+
+    def first_failure(value) -> str:
+        arms = " ".join(f"WHEN NOT coalesce(({r.passes}), false) THEN {_sql_text(value(r))}" for r in filtering)
+        return f"CASE {arms} END"
+
+    return df.withColumns(
+        {
+            "dq_rule_id": F.expr(first_failure(lambda r: r.rule_id)),
+            "dq_failure_reason": F.expr(first_failure(lambda r: r.description)),
+        }
+    )
 
 
 def passed_rows(tagged: DataFrame) -> DataFrame:

@@ -21,14 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martworks import schemas
-from martworks.functions import (
-    pad_zip,
-    strip,
-    strip_lower,
-    strip_upper,
-)
 from martworks.functions.parse import parse_columns
-from martworks.functions.text import null_if_token_sql
+from martworks.functions.text import null_if_token_sql, strip_sql
 from martworks.operators.dedup import dedup_rows, keep_first
 from martworks.operators.quality import Rule, passed_rows, rejected_rows, tag_failures
 from martworks.schemas import LINEAGE, TableSpec
@@ -150,13 +144,24 @@ def read_tokens(landed: DataFrame, spec: TableSpec) -> DataFrame:
     return landed.selectExpr(*exprs, *others)
 
 
-def _finish(df: DataFrame, spec: TableSpec, typed: dict[str, object]) -> DataFrame:
-    """Project the Silver columns in spec order, applying ``typed`` expressions, plus lineage."""
-    out = []
-    for name, dtype in spec.columns:
-        expr = typed.get(name, F.col(name))
-        out.append(expr.cast(dtype).alias(name))
-    return df.select(*out, *LINEAGE)
+def _finish(df: DataFrame, spec: TableSpec, typed: dict[str, str]) -> DataFrame:
+    """Project the Silver columns in spec order, applying ``typed`` SQL expressions, plus lineage."""
+    exprs = [
+        f"CAST({typed.get(name, f'`{name}`')} AS {dtype.simpleString()}) AS `{name}`" for name, dtype in spec.columns
+    ]
+    return df.selectExpr(*exprs, *[f"`{c}`" for c in LINEAGE])
+
+
+def _lower(c: str) -> str:
+    return f"lower({strip_sql(f'`{c}`')})"
+
+
+def _upper(c: str) -> str:
+    return f"upper({strip_sql(f'`{c}`')})"
+
+
+def _zip(c: str) -> str:
+    return f"lpad(`{c}`, greatest(length(`{c}`), 5), '0')"
 
 
 def prepare_customers(landed: DataFrame, order_by: Sequence[str] = LINEAGE) -> DataFrame:
@@ -166,9 +171,9 @@ def prepare_customers(landed: DataFrame, order_by: Sequence[str] = LINEAGE) -> D
         df,
         spec,
         {
-            "customer_zip_code_prefix": pad_zip(F.col("customer_zip_code_prefix")),
-            "customer_city": strip_lower(F.col("customer_city")),
-            "customer_state": strip_upper(F.col("customer_state")),
+            "customer_zip_code_prefix": _zip("customer_zip_code_prefix"),
+            "customer_city": _lower("customer_city"),
+            "customer_state": _upper("customer_state"),
         },
     )
 
@@ -178,7 +183,7 @@ def prepare_orders(landed: DataFrame, order_by: Sequence[str] = LINEAGE) -> Data
     df = keep_first(read_tokens(landed, spec), ["order_id"], order_by)
     stamps = [c for c, t in spec.columns if isinstance(t, T.TimestampNTZType)]
     df = parse_columns(df, timestamps=stamps)
-    return _finish(df, spec, {"order_status": strip_lower(F.col("order_status"))})
+    return _finish(df, spec, {"order_status": _lower("order_status")})
 
 
 def prepare_order_items(landed: DataFrame, order_by: Sequence[str] = LINEAGE) -> DataFrame:
@@ -201,7 +206,7 @@ def prepare_products(landed: DataFrame, order_by: Sequence[str] = LINEAGE) -> Da
         doubles=[c for c, t in spec.columns if isinstance(t, T.DoubleType)],
         integers=[c for c, t in spec.columns if isinstance(t, T.LongType)],
     )
-    return _finish(df, spec, {"product_category_name": strip_lower(F.col("product_category_name"))})
+    return _finish(df, spec, {"product_category_name": _lower("product_category_name")})
 
 
 def prepare_sellers(landed: DataFrame, order_by: Sequence[str] = LINEAGE) -> DataFrame:
@@ -211,9 +216,9 @@ def prepare_sellers(landed: DataFrame, order_by: Sequence[str] = LINEAGE) -> Dat
         df,
         spec,
         {
-            "seller_zip_code_prefix": pad_zip(F.col("seller_zip_code_prefix")),
-            "seller_city": strip_lower(F.col("seller_city")),
-            "seller_state": strip_upper(F.col("seller_state")),
+            "seller_zip_code_prefix": _zip("seller_zip_code_prefix"),
+            "seller_city": _lower("seller_city"),
+            "seller_state": _upper("seller_state"),
         },
     )
 
@@ -226,7 +231,7 @@ def prepare_payments(landed: DataFrame, order_by: Sequence[str] = LINEAGE) -> Da
         doubles=["payment_value"],
         integers=["payment_sequential", "payment_installments"],
     )
-    return _finish(df, spec, {"payment_type": strip_lower(F.col("payment_type"))})
+    return _finish(df, spec, {"payment_type": _lower("payment_type")})
 
 
 def prepare_reviews(landed: DataFrame, order_by: Sequence[str] = LINEAGE) -> DataFrame:
@@ -241,8 +246,8 @@ def prepare_reviews(landed: DataFrame, order_by: Sequence[str] = LINEAGE) -> Dat
         df,
         spec,
         {
-            "review_comment_title": strip(F.col("review_comment_title")),
-            "review_comment_message": strip(F.col("review_comment_message")),
+            "review_comment_title": strip_sql("`review_comment_title`"),
+            "review_comment_message": strip_sql("`review_comment_message`"),
         },
     )
 
@@ -251,9 +256,9 @@ def prepare_geolocation(landed: DataFrame, order_by: Sequence[str] = LINEAGE) ->
     spec = schemas.GEOLOCATION
     df = parse_columns(read_tokens(landed, spec), doubles=["geolocation_lat", "geolocation_lng"]).withColumns(
         {
-            "geolocation_zip_code_prefix": pad_zip(F.col("geolocation_zip_code_prefix")),
-            "geolocation_city": strip_lower(F.col("geolocation_city")),
-            "geolocation_state": strip_upper(F.col("geolocation_state")),
+            "geolocation_zip_code_prefix": F.expr(_zip("geolocation_zip_code_prefix")),
+            "geolocation_city": F.expr(_lower("geolocation_city")),
+            "geolocation_state": F.expr(_upper("geolocation_state")),
         }
     )
     df = keep_first(df, ["geolocation_zip_code_prefix"], order_by)
@@ -267,8 +272,8 @@ def prepare_category_translation(landed: DataFrame, order_by: Sequence[str] = LI
         df,
         spec,
         {
-            "product_category_name": strip_lower(F.col("product_category_name")),
-            "product_category_name_english": strip_lower(F.col("product_category_name_english")),
+            "product_category_name": _lower("product_category_name"),
+            "product_category_name_english": _lower("product_category_name_english"),
         },
     )
 
