@@ -40,6 +40,10 @@ def positions_before(
             "_part_total": F.sum("_w").over(Window.partitionBy("_part")),
         }
     )
+    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        # Both branches below must see the same range partitions; Spark normally reuses the one
+        # exchange, and without that the partitioned rows are written once to the checkpoint folder.
+        local = local.checkpoint()
     part_totals = local.groupBy("_part").agg(F.max("_part_total").alias("_part_total"))
     offsets = part_totals.select(
         "_part",
