@@ -3,12 +3,15 @@
 Jobs write to the lake folder named by the Spark setting
 ``martworks.lake.root`` when it is set; otherwise each call gets a fresh
 folder under the session's checkpoint directory (``spark.checkpoint.dir``),
-which on a cluster is shared storage every executor can reach.
+which on a cluster is shared storage every executor can reach. Only a
+local-mode session without either setting falls back to a new temporary
+folder on this machine.
 """
 
 from __future__ import annotations
 
 import secrets
+import tempfile
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -30,7 +33,7 @@ def lake_root(spark: SparkSession) -> str:
         return configured
     base = checkpoint_dir(spark)
     if not base:
-        raise RuntimeError(
-            f"set {LAKE_ROOT_SETTING} or spark.checkpoint.dir to a shared folder for the lake"
-        )
+        if spark.sparkContext.master.startswith("local"):
+            return tempfile.mkdtemp(prefix="martworks-lake-")
+        raise RuntimeError(f"set {LAKE_ROOT_SETTING} or spark.checkpoint.dir to a shared folder for the lake")
     return f"{base.rstrip('/')}/martworks-lake/{datetime.now():%Y%m%dT%H%M%S}_{secrets.token_hex(4)}"
