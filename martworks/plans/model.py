@@ -135,3 +135,20 @@ class Marketplace:
 
     def marts(self) -> dict[str, DataFrame]:
         return {name: self.mart(name) for name in gold_marts.MARTS}
+
+    @classmethod
+    def from_lake(cls, spark: SparkSession, lake: str) -> Marketplace:
+        """The model over the current Silver tables (and Gold base tables, when built) of a lake.
+
+        This is how reports run at scale: the jobs clean and join once, and
+        every mart or report query starts from the written tables.
+        """
+        from martworks.sources import sinks
+
+        silver = sinks.current_paths(spark, lake, "silver")
+        base = sinks.current_paths(spark, lake, "gold_base")
+        return cls(
+            StoredSilver(lambda name: spark.read.parquet(silver[name])),
+            orders=spark.read.parquet(base["orders"]) if "orders" in base else None,
+            items=spark.read.parquet(base["order_items"]) if "order_items" in base else None,
+        )

@@ -93,3 +93,27 @@ def test_csv_scan_reads_quoted_newlines_and_keeps_text(spark):
         ("s2", "NA", 'santos "porto"', 3),
     ]
     assert {r.source_file_name for r in rows} == {"sellers_000_0001.csv"}
+
+
+def test_reports_from_the_lake_equal_reports_from_raw(spark, raw_root):
+    from martworks.plans import catalog
+    from martworks.plans.model import Marketplace
+
+    lake = tempfile.mkdtemp(prefix="martworks-lake-")
+    jobs.full_refresh(spark, raw_root, lake)
+    from_lake = Marketplace.from_lake(spark, lake).mart("regional_sales")
+    from_raw = catalog.regional_sales(spark, raw_root)
+    assert sorted(map(tuple, from_lake.collect())) == sorted(map(tuple, from_raw.collect()))
+
+
+def test_orphan_rows_are_kept_apart(spark):
+    from martworks.operators.quality import KeyRule, orphan_counts, split_orphans
+
+    # Made-up child and parent keys for the test.
+    child = spark.createDataFrame([("o1",), ("o2",), (None,), ("o1",)], "order_id string")
+    parent = spark.createDataFrame([("o1",)], "order_id string")
+    rule = KeyRule("DQ-PAY-005", "payments", "orders", "order_id")
+    passed, orphans = split_orphans(child, parent, rule)
+    assert passed.count() == 2 and orphans.count() == 2
+    (row,) = orphan_counts(child, parent, rule).collect()
+    assert (row.total_records, row.passed_records, row.orphan_records) == (4, 2, 2)
