@@ -22,11 +22,6 @@ def money_sum(c: Column) -> Column:
     return F.coalesce(F.sum(cents(c)), F.lit(0)) / F.lit(100.0)
 
 
-def money_sum_or_null(c: Column) -> Column:
-    """Sum of a money column; null when every value is null."""
-    return F.sum(cents(c)) / F.lit(100.0)
-
-
 def money_avg(c: Column) -> Column:
     """Mean of a money column; nulls skipped, null when every value is null."""
     return F.try_divide(F.sum(cents(c)) / F.lit(100.0), F.count(c))
