@@ -31,7 +31,7 @@ from martworks.operators.silver import RULES
 from martworks.plans.model import Marketplace, RawSilver, StoredSilver
 from martworks.schemas import BRONZE_ROW_ORDER, LINEAGE, TABLES
 from martworks.sources import bronze, sinks
-from martworks.sources.raw import raw_path
+from martworks.sources.raw import csv_scan, raw_path
 
 INGESTION_LOG_SCHEMA = (
     "table_name string, source_file string, rows_ingested bigint, status string, "
@@ -95,20 +95,31 @@ def bronze_ingest(
     ctx: RunContext,
     tables: tuple[str, ...] = tuple(TABLES),
     fail_at_end: bool = True,
+    source_format: str = "parquet",
 ) -> DataFrame:
     """Land every raw table under one batch and log each table's outcome.
 
-    SUCCESS when written, SKIPPED when the table has no rows (nothing is
-    written), FAILED when it cannot be read or written. The log rows are
-    appended to the lake's persistent ingestion log.
+    ``source_format`` is ``parquet`` (``raw_<table>.parquet`` datasets) or
+    ``csv`` (a ``raw_<table>`` folder of headed CSV files). SUCCESS when
+    written, SKIPPED when the table has no rows (nothing is written), FAILED
+    when it cannot be read or written. The log rows are appended to the
+    lake's persistent ingestion log.
     """
     batch_id = bronze.new_batch_id(ctx.ingestion_date)
 
-    def land(name: str) -> tuple:
+    def read(name: str) -> tuple[str, DataFrame]:
         spec = TABLES[name]
+        if source_format == "csv":
+            source = f"{raw_root.rstrip('/')}/{spec.raw_name}"
+            return source, csv_scan(spark, source, name)
         source = raw_path(raw_root, spec)
+        return source, spark.read.parquet(source)
+
+    def land(name: str) -> tuple:
+        spec = TABLES[name]
+        source = name
         try:
-            landed = spark.read.parquet(source)
+            source, landed = read(name)
             if landed.isEmpty():
                 return (name, source, 0, SKIPPED, None, batch_id, ctx.clock)
             counted = Observation()

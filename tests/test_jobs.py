@@ -117,3 +117,25 @@ def test_orphan_rows_are_kept_apart(spark):
     assert passed.count() == 2 and orphans.count() == 2
     (row,) = orphan_counts(child, parent, rule).collect()
     assert (row.total_records, row.passed_records, row.orphan_records) == (4, 2, 2)
+
+
+def test_bronze_lands_csv_files(spark):
+    raw = Path(tempfile.mkdtemp(prefix="martworks-raw-"))
+    (raw / "raw_sellers").mkdir()
+    (raw / "raw_category_translation").mkdir()
+    # Made-up landing files for the test: two sellers, and a header-only translation file.
+    (raw / "raw_sellers" / "sellers_000_0001.csv").write_text(
+        "seller_id,seller_zip_code_prefix,seller_city,seller_state\ns1,1037,sao paulo,SP\ns2,01037,\"rio\nde janeiro\",RJ\n"
+    )
+    (raw / "raw_category_translation" / "translation_000_0001.csv").write_text(
+        "product_category_name,product_category_name_english\n"
+    )
+    ctx = jobs.RunContext.start(tempfile.mkdtemp(prefix="martworks-lake-"))
+    log = jobs.bronze_ingest(
+        spark, str(raw), ctx, tables=("sellers", "product_category_translation", "orders"),
+        fail_at_end=False, source_format="csv",
+    )
+    status = {r.table_name: (r.status, r.rows_ingested) for r in log.collect()}
+    assert status == {"sellers": ("SUCCESS", 2), "product_category_translation": ("SKIPPED", 0), "orders": ("FAILED", 0)}
+    landed = spark.read.parquet(f"{ctx.lake}/bronze/sellers").orderBy("source_line").collect()
+    assert [(r.seller_zip_code_prefix, r.seller_city) for r in landed] == [("1037", "sao paulo"), ("01037", "rio\nde janeiro")]
