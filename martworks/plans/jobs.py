@@ -151,13 +151,13 @@ def silver_build(
     stop the others; the versions of the tables that succeeded are committed
     together at the end.
     """
-    source = RawSilver(lambda name: bronze.latest_partition_scan(spark, ctx.lake, name), order_by=BRONZE_ROW_ORDER)
-
     def build(name: str):
         spec = TABLES[name]
         tagged = None
         try:
-            bronze_rows = bronze.latest_partition_scan(spark, ctx.lake, name).count()
+            landed = bronze.latest_partition_scan(spark, ctx.lake, name)
+            bronze_rows = landed.count()
+            source = RawSilver(lambda _: landed, order_by=BRONZE_ROW_ORDER)
             tagged = source.tagged(name).persist(StorageLevel.MEMORY_AND_DISK)
             clean = tagged.where(F.col("dq_rule_id").isNull()).select(*spec.column_names, *LINEAGE)
             rejected = tagged.where(F.col("dq_rule_id").isNotNull()).select(
