@@ -8,6 +8,7 @@ again because the repeated rows are exact copies.
 
 from __future__ import annotations
 
+import re
 import secrets
 from datetime import date, datetime
 
@@ -17,6 +18,10 @@ from pyspark.sql import functions as F
 from martworks.schemas import LINEAGE, TableSpec
 
 
+# A day partition folder inside a Bronze table path.
+_DAY_FOLDER = re.compile(r"/ingestion_date=(\d{4}-\d{2}-\d{2})/")
+
+
 def bronze_path(lake: str, table: str) -> str:
     return f"{lake.rstrip('/')}/bronze/{table}"
 
@@ -50,12 +55,14 @@ def append_batch(df: DataFrame, lake: str, table: str) -> None:
 def latest_partition_scan(spark: SparkSession, lake: str, table: str) -> DataFrame:
     """Every batch of the greatest ``ingestion_date``; a table with no partition is an error.
 
-    The greatest day is resolved first and then used as a literal filter, so
-    the scan lists and reads only that day's folder.
+    The greatest day is read from the partition folders Spark listed when it
+    opened the table (no job runs), then used as a literal partition filter,
+    so the scan reads only that day's folder.
     """
     path = bronze_path(lake, table)
     landed = spark.read.parquet(path)
-    newest = landed.select(F.max("ingestion_date").alias("d")).collect()[0]["d"]
-    if newest is None:
+    days = {m.group(1) for f in landed.inputFiles() if (m := _DAY_FOLDER.search(f))}
+    if not days:
         raise FileNotFoundError(f"{path} has no ingestion_date partition")
+    newest = date.fromisoformat(max(days))
     return landed.where(F.col("ingestion_date") == F.lit(newest))
