@@ -19,12 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martworks.operators import quality
 from martworks.operators.analytics import measures, queries, reports
+from martworks.operators.dedup import dedup_rows as collapse_equal_rows
+from martworks.operators.dedup import keep_first
 from martworks.operators.gold import base as gold_base
-from martworks.operators.silver import RULES
+from martworks.operators.silver import RULES, read_tokens
 from martworks.plans import jobs
 from martworks.plans.model import Marketplace, RawSilver
+from martworks.schemas import LINEAGE, TABLES
 from martworks.session import lake_root
 from martworks.sources import sinks
+from martworks.sources.raw import read_raw
 
 
 def _silver(spark: SparkSession, raw_root: str) -> RawSilver:
@@ -405,3 +409,25 @@ def gold_build(spark, raw_root):
 
 def full_refresh(spark, raw_root):
     return jobs.full_refresh(spark, raw_root, lake_root(spark))
+
+
+# Building blocks over whole raw tables ----------------------------------------
+
+
+def dedup_keep_first(spark, raw_root):
+    """Raw orders (null tokens mapped) reduced to the first row per order_id in arrival order."""
+    spec = TABLES["orders"]
+    landed = read_tokens(read_raw(spark, raw_root, "orders"), spec)
+    return keep_first(landed, ["order_id"], LINEAGE).select(*spec.column_names, *LINEAGE)
+
+
+def dedup_rows(spark, raw_root):
+    """Raw payments (null tokens mapped) with rows equal in every business column collapsed."""
+    spec = TABLES["payments"]
+    landed = read_tokens(read_raw(spark, raw_root, "payments"), spec)
+    return collapse_equal_rows(landed, spec.column_names, LINEAGE).select(*spec.column_names, *LINEAGE)
+
+
+def dq_split(spark, raw_root):
+    """Every deduplicated, typed order with the first rule it fails (null when it passes)."""
+    return _silver(spark, raw_root).tagged("orders")
