@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 
 def cents(c: Column) -> Column:
-    """A money amount as whole cents."""
-    return F.round(c * 100).cast("bigint")
+    """A money amount as whole cents; null when it does not fit a bigint (an absurd amount)."""
+    return F.round(c * 100).try_cast("bigint")
 
 
 def money_sum(c: Column) -> Column:

@@ -1,7 +1,7 @@
 -- Customer measures over the lifetime value mart.
 SELECT unique_customers, repeat_customers,
        (CAST(repeat_customers AS DOUBLE) / NULLIF(CAST(unique_customers AS DOUBLE), 0)) AS repeat_customer_rate,
-       (CAST((SELECT CAST(COALESCE(SUM(CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 FROM daily_sales) AS DOUBLE) / NULLIF(CAST(unique_customers AS DOUBLE), 0)) AS revenue_per_customer,
+       (CAST((SELECT CAST(COALESCE(SUM(TRY_CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 FROM daily_sales) AS DOUBLE) / NULLIF(CAST(unique_customers AS DOUBLE), 0)) AS revenue_per_customer,
        top_customer_clv, median_customer_clv
 FROM (
     SELECT COUNT(DISTINCT customer_unique_id) AS unique_customers,

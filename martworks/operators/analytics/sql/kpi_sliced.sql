@@ -5,9 +5,9 @@ SELECT total_revenue, product_revenue, freight_revenue, total_orders, delivered_
        (CAST(delivered_orders AS DOUBLE) / NULLIF(CAST(total_orders AS DOUBLE), 0)) AS delivery_completion_rate,
        (CAST(freight_revenue AS DOUBLE) / NULLIF(CAST(product_revenue + freight_revenue AS DOUBLE), 0)) AS freight_share
 FROM (
-    SELECT CAST(COALESCE(SUM(CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS total_revenue,
-           CAST(COALESCE(SUM(CAST(round(product_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS product_revenue,
-           CAST(COALESCE(SUM(CAST(round(freight_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS freight_revenue,
+    SELECT CAST(COALESCE(SUM(TRY_CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS total_revenue,
+           CAST(COALESCE(SUM(TRY_CAST(round(product_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS product_revenue,
+           CAST(COALESCE(SUM(TRY_CAST(round(freight_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS freight_revenue,
            CAST(COALESCE(SUM(total_orders), 0) AS BIGINT) AS total_orders,
            CAST(COALESCE(SUM(delivered_orders), 0) AS BIGINT) AS delivered_orders,
            CAST(COALESCE(SUM(items_sold), 0) AS BIGINT) AS total_items_sold
@@ -21,9 +21,9 @@ SELECT total_revenue, product_revenue, freight_revenue, total_orders, delivered_
        (CAST(delivered_orders AS DOUBLE) / NULLIF(CAST(total_orders AS DOUBLE), 0)) AS delivery_completion_rate,
        (CAST(freight_revenue AS DOUBLE) / NULLIF(CAST(product_revenue + freight_revenue AS DOUBLE), 0)) AS freight_share
 FROM (
-    SELECT CAST(COALESCE(SUM(CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS total_revenue,
-           CAST(COALESCE(SUM(CAST(round(product_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS product_revenue,
-           CAST(COALESCE(SUM(CAST(round(freight_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS freight_revenue,
+    SELECT CAST(COALESCE(SUM(TRY_CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS total_revenue,
+           CAST(COALESCE(SUM(TRY_CAST(round(product_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS product_revenue,
+           CAST(COALESCE(SUM(TRY_CAST(round(freight_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS freight_revenue,
            CAST(COALESCE(SUM(total_orders), 0) AS BIGINT) AS total_orders,
            CAST(COALESCE(SUM(delivered_orders), 0) AS BIGINT) AS delivered_orders,
            CAST(COALESCE(SUM(items_sold), 0) AS BIGINT) AS total_items_sold
@@ -37,9 +37,9 @@ SELECT total_revenue, product_revenue, freight_revenue, total_orders, delivered_
        (CAST(delivered_orders AS DOUBLE) / NULLIF(CAST(total_orders AS DOUBLE), 0)) AS delivery_completion_rate,
        (CAST(freight_revenue AS DOUBLE) / NULLIF(CAST(product_revenue + freight_revenue AS DOUBLE), 0)) AS freight_share
 FROM (
-    SELECT CAST(COALESCE(SUM(CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS total_revenue,
-           CAST(COALESCE(SUM(CAST(round(product_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS product_revenue,
-           CAST(COALESCE(SUM(CAST(round(freight_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS freight_revenue,
+    SELECT CAST(COALESCE(SUM(TRY_CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS total_revenue,
+           CAST(COALESCE(SUM(TRY_CAST(round(product_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS product_revenue,
+           CAST(COALESCE(SUM(TRY_CAST(round(freight_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS freight_revenue,
            CAST(COALESCE(SUM(total_orders), 0) AS BIGINT) AS total_orders,
            CAST(COALESCE(SUM(delivered_orders), 0) AS BIGINT) AS delivered_orders,
            CAST(COALESCE(SUM(items_sold), 0) AS BIGINT) AS total_items_sold
@@ -53,9 +53,9 @@ SELECT total_revenue, product_revenue, freight_revenue, total_orders, delivered_
        (CAST(delivered_orders AS DOUBLE) / NULLIF(CAST(total_orders AS DOUBLE), 0)) AS delivery_completion_rate,
        (CAST(freight_revenue AS DOUBLE) / NULLIF(CAST(product_revenue + freight_revenue AS DOUBLE), 0)) AS freight_share
 FROM (
-    SELECT CAST(COALESCE(SUM(CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS total_revenue,
-           CAST(COALESCE(SUM(CAST(round(product_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS product_revenue,
-           CAST(COALESCE(SUM(CAST(round(freight_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS freight_revenue,
+    SELECT CAST(COALESCE(SUM(TRY_CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS total_revenue,
+           CAST(COALESCE(SUM(TRY_CAST(round(product_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS product_revenue,
+           CAST(COALESCE(SUM(TRY_CAST(round(freight_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS freight_revenue,
            CAST(COALESCE(SUM(total_orders), 0) AS BIGINT) AS total_orders,
            CAST(COALESCE(SUM(delivered_orders), 0) AS BIGINT) AS delivered_orders,
            CAST(COALESCE(SUM(items_sold), 0) AS BIGINT) AS total_items_sold
@@ -69,9 +69,9 @@ SELECT total_revenue, product_revenue, freight_revenue, total_orders, delivered_
        (CAST(delivered_orders AS DOUBLE) / NULLIF(CAST(total_orders AS DOUBLE), 0)) AS delivery_completion_rate,
        (CAST(freight_revenue AS DOUBLE) / NULLIF(CAST(product_revenue + freight_revenue AS DOUBLE), 0)) AS freight_share
 FROM (
-    SELECT CAST(COALESCE(SUM(CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS total_revenue,
-           CAST(COALESCE(SUM(CAST(round(product_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS product_revenue,
-           CAST(COALESCE(SUM(CAST(round(freight_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS freight_revenue,
+    SELECT CAST(COALESCE(SUM(TRY_CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS total_revenue,
+           CAST(COALESCE(SUM(TRY_CAST(round(product_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS product_revenue,
+           CAST(COALESCE(SUM(TRY_CAST(round(freight_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS freight_revenue,
            CAST(COALESCE(SUM(total_orders), 0) AS BIGINT) AS total_orders,
            CAST(COALESCE(SUM(delivered_orders), 0) AS BIGINT) AS delivered_orders,
            CAST(COALESCE(SUM(items_sold), 0) AS BIGINT) AS total_items_sold
@@ -85,9 +85,9 @@ SELECT total_revenue, product_revenue, freight_revenue, total_orders, delivered_
        (CAST(delivered_orders AS DOUBLE) / NULLIF(CAST(total_orders AS DOUBLE), 0)) AS delivery_completion_rate,
        (CAST(freight_revenue AS DOUBLE) / NULLIF(CAST(product_revenue + freight_revenue AS DOUBLE), 0)) AS freight_share
 FROM (
-    SELECT CAST(COALESCE(SUM(CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS total_revenue,
-           CAST(COALESCE(SUM(CAST(round(product_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS product_revenue,
-           CAST(COALESCE(SUM(CAST(round(freight_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS freight_revenue,
+    SELECT CAST(COALESCE(SUM(TRY_CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS total_revenue,
+           CAST(COALESCE(SUM(TRY_CAST(round(product_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS product_revenue,
+           CAST(COALESCE(SUM(TRY_CAST(round(freight_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS freight_revenue,
            CAST(COALESCE(SUM(total_orders), 0) AS BIGINT) AS total_orders,
            CAST(COALESCE(SUM(delivered_orders), 0) AS BIGINT) AS delivered_orders,
            CAST(COALESCE(SUM(items_sold), 0) AS BIGINT) AS total_items_sold
@@ -101,9 +101,9 @@ SELECT total_revenue, product_revenue, freight_revenue, total_orders, delivered_
        (CAST(delivered_orders AS DOUBLE) / NULLIF(CAST(total_orders AS DOUBLE), 0)) AS delivery_completion_rate,
        (CAST(freight_revenue AS DOUBLE) / NULLIF(CAST(product_revenue + freight_revenue AS DOUBLE), 0)) AS freight_share
 FROM (
-    SELECT CAST(COALESCE(SUM(CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS total_revenue,
-           CAST(COALESCE(SUM(CAST(round(product_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS product_revenue,
-           CAST(COALESCE(SUM(CAST(round(freight_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS freight_revenue,
+    SELECT CAST(COALESCE(SUM(TRY_CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS total_revenue,
+           CAST(COALESCE(SUM(TRY_CAST(round(product_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS product_revenue,
+           CAST(COALESCE(SUM(TRY_CAST(round(freight_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS freight_revenue,
            CAST(COALESCE(SUM(total_orders), 0) AS BIGINT) AS total_orders,
            CAST(COALESCE(SUM(delivered_orders), 0) AS BIGINT) AS delivered_orders,
            CAST(COALESCE(SUM(items_sold), 0) AS BIGINT) AS total_items_sold
@@ -117,9 +117,9 @@ SELECT total_revenue, product_revenue, freight_revenue, total_orders, delivered_
        (CAST(delivered_orders AS DOUBLE) / NULLIF(CAST(total_orders AS DOUBLE), 0)) AS delivery_completion_rate,
        (CAST(freight_revenue AS DOUBLE) / NULLIF(CAST(product_revenue + freight_revenue AS DOUBLE), 0)) AS freight_share
 FROM (
-    SELECT CAST(COALESCE(SUM(CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS total_revenue,
-           CAST(COALESCE(SUM(CAST(round(product_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS product_revenue,
-           CAST(COALESCE(SUM(CAST(round(freight_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS freight_revenue,
+    SELECT CAST(COALESCE(SUM(TRY_CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS total_revenue,
+           CAST(COALESCE(SUM(TRY_CAST(round(product_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS product_revenue,
+           CAST(COALESCE(SUM(TRY_CAST(round(freight_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS freight_revenue,
            CAST(COALESCE(SUM(total_orders), 0) AS BIGINT) AS total_orders,
            CAST(COALESCE(SUM(delivered_orders), 0) AS BIGINT) AS delivered_orders,
            CAST(COALESCE(SUM(items_sold), 0) AS BIGINT) AS total_items_sold
@@ -133,9 +133,9 @@ SELECT total_revenue, product_revenue, freight_revenue, total_orders, delivered_
        (CAST(delivered_orders AS DOUBLE) / NULLIF(CAST(total_orders AS DOUBLE), 0)) AS delivery_completion_rate,
        (CAST(freight_revenue AS DOUBLE) / NULLIF(CAST(product_revenue + freight_revenue AS DOUBLE), 0)) AS freight_share
 FROM (
-    SELECT CAST(COALESCE(SUM(CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS total_revenue,
-           CAST(COALESCE(SUM(CAST(round(product_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS product_revenue,
-           CAST(COALESCE(SUM(CAST(round(freight_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS freight_revenue,
+    SELECT CAST(COALESCE(SUM(TRY_CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS total_revenue,
+           CAST(COALESCE(SUM(TRY_CAST(round(product_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS product_revenue,
+           CAST(COALESCE(SUM(TRY_CAST(round(freight_revenue * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS freight_revenue,
            CAST(COALESCE(SUM(total_orders), 0) AS BIGINT) AS total_orders,
            CAST(COALESCE(SUM(delivered_orders), 0) AS BIGINT) AS delivered_orders,
            CAST(COALESCE(SUM(items_sold), 0) AS BIGINT) AS total_items_sold
@@ -146,7 +146,7 @@ UNION ALL
 SELECT 'unique_customers' AS measure, 'customer_lifetime_value' AS mart, CAST(unique_customers AS DOUBLE) AS value FROM (
 SELECT unique_customers, repeat_customers,
        (CAST(repeat_customers AS DOUBLE) / NULLIF(CAST(unique_customers AS DOUBLE), 0)) AS repeat_customer_rate,
-       (CAST((SELECT CAST(COALESCE(SUM(CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 FROM (SELECT * FROM daily_sales WHERE order_purchase_date BETWEEN DATE '2018-01-01' AND DATE '2018-12-31') AS daily_sales_sliced) AS DOUBLE) / NULLIF(CAST(unique_customers AS DOUBLE), 0)) AS revenue_per_customer,
+       (CAST((SELECT CAST(COALESCE(SUM(TRY_CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 FROM (SELECT * FROM daily_sales WHERE order_purchase_date BETWEEN DATE '2018-01-01' AND DATE '2018-12-31') AS daily_sales_sliced) AS DOUBLE) / NULLIF(CAST(unique_customers AS DOUBLE), 0)) AS revenue_per_customer,
        top_customer_clv, median_customer_clv
 FROM (
     SELECT COUNT(DISTINCT customer_unique_id) AS unique_customers,
@@ -160,7 +160,7 @@ UNION ALL
 SELECT 'repeat_customers' AS measure, 'customer_lifetime_value' AS mart, CAST(repeat_customers AS DOUBLE) AS value FROM (
 SELECT unique_customers, repeat_customers,
        (CAST(repeat_customers AS DOUBLE) / NULLIF(CAST(unique_customers AS DOUBLE), 0)) AS repeat_customer_rate,
-       (CAST((SELECT CAST(COALESCE(SUM(CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 FROM (SELECT * FROM daily_sales WHERE order_purchase_date BETWEEN DATE '2018-01-01' AND DATE '2018-12-31') AS daily_sales_sliced) AS DOUBLE) / NULLIF(CAST(unique_customers AS DOUBLE), 0)) AS revenue_per_customer,
+       (CAST((SELECT CAST(COALESCE(SUM(TRY_CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 FROM (SELECT * FROM daily_sales WHERE order_purchase_date BETWEEN DATE '2018-01-01' AND DATE '2018-12-31') AS daily_sales_sliced) AS DOUBLE) / NULLIF(CAST(unique_customers AS DOUBLE), 0)) AS revenue_per_customer,
        top_customer_clv, median_customer_clv
 FROM (
     SELECT COUNT(DISTINCT customer_unique_id) AS unique_customers,
@@ -174,7 +174,7 @@ UNION ALL
 SELECT 'repeat_customer_rate' AS measure, 'customer_lifetime_value' AS mart, CAST(repeat_customer_rate AS DOUBLE) AS value FROM (
 SELECT unique_customers, repeat_customers,
        (CAST(repeat_customers AS DOUBLE) / NULLIF(CAST(unique_customers AS DOUBLE), 0)) AS repeat_customer_rate,
-       (CAST((SELECT CAST(COALESCE(SUM(CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 FROM (SELECT * FROM daily_sales WHERE order_purchase_date BETWEEN DATE '2018-01-01' AND DATE '2018-12-31') AS daily_sales_sliced) AS DOUBLE) / NULLIF(CAST(unique_customers AS DOUBLE), 0)) AS revenue_per_customer,
+       (CAST((SELECT CAST(COALESCE(SUM(TRY_CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 FROM (SELECT * FROM daily_sales WHERE order_purchase_date BETWEEN DATE '2018-01-01' AND DATE '2018-12-31') AS daily_sales_sliced) AS DOUBLE) / NULLIF(CAST(unique_customers AS DOUBLE), 0)) AS revenue_per_customer,
        top_customer_clv, median_customer_clv
 FROM (
     SELECT COUNT(DISTINCT customer_unique_id) AS unique_customers,
@@ -188,7 +188,7 @@ UNION ALL
 SELECT 'revenue_per_customer' AS measure, 'customer_lifetime_value' AS mart, CAST(revenue_per_customer AS DOUBLE) AS value FROM (
 SELECT unique_customers, repeat_customers,
        (CAST(repeat_customers AS DOUBLE) / NULLIF(CAST(unique_customers AS DOUBLE), 0)) AS repeat_customer_rate,
-       (CAST((SELECT CAST(COALESCE(SUM(CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 FROM (SELECT * FROM daily_sales WHERE order_purchase_date BETWEEN DATE '2018-01-01' AND DATE '2018-12-31') AS daily_sales_sliced) AS DOUBLE) / NULLIF(CAST(unique_customers AS DOUBLE), 0)) AS revenue_per_customer,
+       (CAST((SELECT CAST(COALESCE(SUM(TRY_CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 FROM (SELECT * FROM daily_sales WHERE order_purchase_date BETWEEN DATE '2018-01-01' AND DATE '2018-12-31') AS daily_sales_sliced) AS DOUBLE) / NULLIF(CAST(unique_customers AS DOUBLE), 0)) AS revenue_per_customer,
        top_customer_clv, median_customer_clv
 FROM (
     SELECT COUNT(DISTINCT customer_unique_id) AS unique_customers,
@@ -202,7 +202,7 @@ UNION ALL
 SELECT 'top_customer_clv' AS measure, 'customer_lifetime_value' AS mart, CAST(top_customer_clv AS DOUBLE) AS value FROM (
 SELECT unique_customers, repeat_customers,
        (CAST(repeat_customers AS DOUBLE) / NULLIF(CAST(unique_customers AS DOUBLE), 0)) AS repeat_customer_rate,
-       (CAST((SELECT CAST(COALESCE(SUM(CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 FROM (SELECT * FROM daily_sales WHERE order_purchase_date BETWEEN DATE '2018-01-01' AND DATE '2018-12-31') AS daily_sales_sliced) AS DOUBLE) / NULLIF(CAST(unique_customers AS DOUBLE), 0)) AS revenue_per_customer,
+       (CAST((SELECT CAST(COALESCE(SUM(TRY_CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 FROM (SELECT * FROM daily_sales WHERE order_purchase_date BETWEEN DATE '2018-01-01' AND DATE '2018-12-31') AS daily_sales_sliced) AS DOUBLE) / NULLIF(CAST(unique_customers AS DOUBLE), 0)) AS revenue_per_customer,
        top_customer_clv, median_customer_clv
 FROM (
     SELECT COUNT(DISTINCT customer_unique_id) AS unique_customers,
@@ -216,7 +216,7 @@ UNION ALL
 SELECT 'median_customer_clv' AS measure, 'customer_lifetime_value' AS mart, CAST(median_customer_clv AS DOUBLE) AS value FROM (
 SELECT unique_customers, repeat_customers,
        (CAST(repeat_customers AS DOUBLE) / NULLIF(CAST(unique_customers AS DOUBLE), 0)) AS repeat_customer_rate,
-       (CAST((SELECT CAST(COALESCE(SUM(CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 FROM (SELECT * FROM daily_sales WHERE order_purchase_date BETWEEN DATE '2018-01-01' AND DATE '2018-12-31') AS daily_sales_sliced) AS DOUBLE) / NULLIF(CAST(unique_customers AS DOUBLE), 0)) AS revenue_per_customer,
+       (CAST((SELECT CAST(COALESCE(SUM(TRY_CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 FROM (SELECT * FROM daily_sales WHERE order_purchase_date BETWEEN DATE '2018-01-01' AND DATE '2018-12-31') AS daily_sales_sliced) AS DOUBLE) / NULLIF(CAST(unique_customers AS DOUBLE), 0)) AS revenue_per_customer,
        top_customer_clv, median_customer_clv
 FROM (
     SELECT COUNT(DISTINCT customer_unique_id) AS unique_customers,
@@ -291,12 +291,12 @@ FROM product_performance
 )
 UNION ALL
 SELECT 'seller_count' AS measure, 'seller_performance' AS mart, CAST(seller_count AS DOUBLE) AS value FROM (
-SELECT COUNT(DISTINCT seller_id) AS seller_count, CAST(SUM(CAST(round(product_revenue * 100) AS BIGINT)) AS DOUBLE) / 100 / COUNT(product_revenue) AS average_seller_revenue
+SELECT COUNT(DISTINCT seller_id) AS seller_count, CAST(SUM(TRY_CAST(round(product_revenue * 100) AS BIGINT)) AS DOUBLE) / 100 / COUNT(product_revenue) AS average_seller_revenue
 FROM seller_performance
 )
 UNION ALL
 SELECT 'average_seller_revenue' AS measure, 'seller_performance' AS mart, CAST(average_seller_revenue AS DOUBLE) AS value FROM (
-SELECT COUNT(DISTINCT seller_id) AS seller_count, CAST(SUM(CAST(round(product_revenue * 100) AS BIGINT)) AS DOUBLE) / 100 / COUNT(product_revenue) AS average_seller_revenue
+SELECT COUNT(DISTINCT seller_id) AS seller_count, CAST(SUM(TRY_CAST(round(product_revenue * 100) AS BIGINT)) AS DOUBLE) / 100 / COUNT(product_revenue) AS average_seller_revenue
 FROM seller_performance
 )
 UNION ALL

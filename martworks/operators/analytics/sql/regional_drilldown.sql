@@ -7,7 +7,7 @@ FROM (
            customer_state, customer_city,
            CAST(COALESCE(SUM(total_orders), 0) AS BIGINT) AS total_orders,
            CAST(COALESCE(SUM(unique_customers), 0) AS BIGINT) AS unique_customers,
-           CAST(COALESCE(SUM(CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS total_payment_value,
+           CAST(COALESCE(SUM(TRY_CAST(round(total_payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS total_payment_value,
            CAST(COALESCE(SUM(late_orders), 0) AS BIGINT) AS late,
            CAST(COALESCE(SUM(delivered_orders), 0) AS BIGINT) AS delivered
     FROM regional_sales

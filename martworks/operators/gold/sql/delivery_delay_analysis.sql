@@ -8,7 +8,7 @@ FROM (
            CAST(SUM(estimated_delivery_days) AS DOUBLE) / COUNT(estimated_delivery_days) AS avg_estimated_delivery_days,
            CAST(SUM(delivery_delay_days) AS DOUBLE) / COUNT(delivery_delay_days) AS avg_delay_days,
            AVG(avg_review_score) AS avg_review_score,
-           CAST(COALESCE(SUM(CAST(round(payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS total_payment_value
+           CAST(COALESCE(SUM(TRY_CAST(round(payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS total_payment_value
     FROM (
         SELECT *,
                CASE WHEN delivery_delay_days BETWEEN -9999 AND 0 THEN 'on_time_or_early'

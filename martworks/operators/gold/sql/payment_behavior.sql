@@ -2,8 +2,8 @@
 SELECT payment_type, installment_bucket,
        COUNT(*) AS payment_records,
        COUNT(DISTINCT order_id) AS total_orders,
-       CAST(COALESCE(SUM(CAST(round(payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS total_payment_value,
-       CAST(SUM(CAST(round(payment_value * 100) AS BIGINT)) AS DOUBLE) / 100 / COUNT(payment_value) AS avg_payment_value,
+       CAST(COALESCE(SUM(TRY_CAST(round(payment_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS total_payment_value,
+       CAST(SUM(TRY_CAST(round(payment_value * 100) AS BIGINT)) AS DOUBLE) / 100 / COUNT(payment_value) AS avg_payment_value,
        CAST(SUM(payment_installments) AS DOUBLE) / COUNT(payment_installments) AS avg_installments,
        AVG(avg_review_score) AS avg_review_score
 FROM (

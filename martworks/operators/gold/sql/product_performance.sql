@@ -5,10 +5,10 @@ FROM (
     SELECT product_id, product_category_name, product_category_name_english,
            COUNT(DISTINCT order_id) AS total_orders,
            COUNT(order_item_id) AS total_items_sold,
-           CAST(COALESCE(SUM(CAST(round(price * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS product_revenue,
-           CAST(COALESCE(SUM(CAST(round(freight_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS freight_revenue,
-           CAST(COALESCE(SUM(CAST(round(item_total_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS total_value,
-           CAST(SUM(CAST(round(price * 100) AS BIGINT)) AS DOUBLE) / 100 / COUNT(price) AS avg_item_price,
+           CAST(COALESCE(SUM(TRY_CAST(round(price * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS product_revenue,
+           CAST(COALESCE(SUM(TRY_CAST(round(freight_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS freight_revenue,
+           CAST(COALESCE(SUM(TRY_CAST(round(item_total_value * 100) AS BIGINT)), 0) AS DOUBLE) / 100 AS total_value,
+           CAST(SUM(TRY_CAST(round(price * 100) AS BIGINT)) AS DOUBLE) / 100 / COUNT(price) AS avg_item_price,
            COUNT(DISTINCT seller_id) AS unique_sellers
     FROM order_items_enriched
     GROUP BY product_id, product_category_name, product_category_name_english

@@ -4,7 +4,7 @@ FROM (
     SELECT review_score, has_comment,
            COUNT(*) AS review_count,
            COUNT(DISTINCT order_id) AS total_orders,
-           CAST(SUM(CAST(round(payment_value * 100) AS BIGINT)) AS DOUBLE) / 100 / COUNT(payment_value) AS avg_payment_value,
+           CAST(SUM(TRY_CAST(round(payment_value * 100) AS BIGINT)) AS DOUBLE) / 100 / COUNT(payment_value) AS avg_payment_value,
            CAST(SUM(delivery_days) AS DOUBLE) / COUNT(delivery_days) AS avg_delivery_days,
            CAST(SUM(delivery_delay_days) AS DOUBLE) / COUNT(delivery_delay_days) AS avg_delay_days,
            COUNT(*) FILTER (WHERE is_late_delivery) AS late_orders

@@ -122,3 +122,10 @@ def test_rounding_rules(spark):
     assert _one(spark, [0.125, -0.125, 0.0, None], round_half_away, "double") == [0.13, -0.13, 0.0, None]
     df = spark.createDataFrame([(1, 8), (3, 0)], "a bigint, b bigint")
     assert [r[0] for r in df.select(pct(F.col("a"), F.col("b"))).collect()] == [12.5, None]
+
+
+def test_absurd_amounts_do_not_fail_money_sums(spark):
+    from martworks.functions import money_sum
+
+    df = spark.createDataFrame([(1.25,), (9e99,), (2.5,)], "v double")
+    assert df.agg(money_sum(F.col("v"))).first()[0] == 3.75
