@@ -1,7 +1,9 @@
 """Report datasets: revenue ranks, growth, shares, distributions and pivots.
 
-Each is a small aggregate over one mart. Grand totals are scalar subqueries,
-which Spark runs once and inlines, instead of a join against a one-row table.
+Each is a small aggregate over one mart. Grand totals of bounded groupings
+(categories, payment types) are windows over the grouped rows; the histogram
+range is a scalar subquery, which Spark runs once and inlines, instead of a
+join against a one-row table.
 Ranks of bounded dimensions (states, categories, months) use an ordinary
 window; the seller rank, whose member count grows with the data, uses the
 range-partitioned dense rank of ``martworks.operators.ranking``.
@@ -9,7 +11,7 @@ range-partitioned dense rank of ``martworks.operators.ranking``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martworks.functions import DELAY_LABELS, cents, money_sum, ratio
@@ -131,12 +133,23 @@ def clv_histogram(clv: DataFrame, bins: int = 20) -> DataFrame:
     )
 
 
+def _share_of_total(grouped: DataFrame, value: str) -> Column:
+    """``value`` over the sum of ``value`` across all rows of a grouped, bounded result.
+
+    The grand total is a window over the grouped rows (one per category or
+    payment type), summed in whole cents, so it equals the total over the mart
+    without reading the mart a second time.
+    """
+    grand = F.sum(cents(F.col(value))).over(Window.partitionBy()) / F.lit(100.0)
+    return ratio(F.col(value), grand)
+
+
 def category_share(product_performance: DataFrame) -> DataFrame:
-    grand = product_performance.agg(money_sum(F.col("product_revenue"))).scalar()
-    return product_performance.groupBy("product_category_name_english").agg(
+    grouped = product_performance.groupBy("product_category_name_english").agg(
         money_sum(F.col("product_revenue")).alias("product_revenue"),
         F.coalesce(F.sum("total_items_sold"), F.lit(0)).cast("bigint").alias("units"),
-    ).withColumn("revenue_share", ratio(F.col("product_revenue"), grand))
+    )
+    return grouped.withColumn("revenue_share", _share_of_total(grouped, "product_revenue"))
 
 
 def delay_mix_by_state(delivery_delay_analysis: DataFrame) -> DataFrame:
@@ -182,10 +195,10 @@ def delay_vs_satisfaction(delivery_delay_analysis: DataFrame) -> DataFrame:
 
 
 def payment_mix(payment_behavior: DataFrame) -> DataFrame:
-    grand = payment_behavior.agg(money_sum(F.col("total_payment_value"))).scalar()
-    return payment_behavior.groupBy("payment_type").agg(
+    grouped = payment_behavior.groupBy("payment_type").agg(
         money_sum(F.col("total_payment_value")).alias("total_payment_value")
-    ).withColumn("value_share", ratio(F.col("total_payment_value"), grand))
+    )
+    return grouped.withColumn("value_share", _share_of_total(grouped, "total_payment_value"))
 
 
 def installment_mix(payment_behavior: DataFrame) -> DataFrame:
