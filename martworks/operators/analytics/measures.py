@@ -161,7 +161,7 @@ def slice_marts(marts: dict[str, DataFrame], s: Slicers) -> dict[str, DataFrame]
 
 
 def kpi_sliced(marts: dict[str, DataFrame], slicers: Slicers) -> DataFrame:
-    """Every report measure under ``slicers``, as (measure, value) rows.
+    """Every report measure under ``slicers``, as (measure, mart, value) rows.
 
     Each measure is computed on its own mart after that mart's slicers, as a
     report page evaluates its cards; the per-group results are one-row
