@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 from datetime import date
 
@@ -39,3 +40,20 @@ def test_newest_bronze_day_is_a_partition_filter(spark, data_dir):
     plan = _plan(scan)
     assert "PartitionFilters: [isnotnull(ingestion_date" in plan and "2026-01-02" in plan
     assert scan.select("ingestion_date").distinct().count() == 1
+
+
+def test_order_grain_join_shuffles_orders_once_by_order_id(spark, data_dir):
+    """With broadcasts off (how large tables are joined), the per-order summaries share the orders' partitioning."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    previous = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        plan = _plan(catalog.orders_enriched(spark, f"{data_dir}/sf0.001"))
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    order_exchanges = re.findall(r"Exchange hashpartitioning\(order_id#\d+, \d+\)", plan)
+    assert len(order_exchanges) == 4  # orders' keep-first, then one per payments, items and reviews summary
+    assert plan.count("SortMergeJoin") == 4
+    assert "WindowGroupLimit" in plan
