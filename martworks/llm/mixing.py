@@ -40,23 +40,12 @@ def source_targets(sizes: Sequence[int], weights: Sequence[float], most_copies:
     return targets
 
 
-def mixing_plan(
-    docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies: int = MOST_COPIES, seed: int = 0
-) -> DataFrame:
-    """How often the mix takes each row of ``docs`` (``doc_id``, ``text``, ``source``).
-
-    A source's repetition rate is its target over its size in words. Each
-    document is taken floor(rate) times, and once more with a probability of
-    the remaining fraction, drawn from a hash of its id and the seed, so that
-    reruns agree. Only one total per source reaches the driver.
-
-    Returns ``doc_id``, ``size``, ``source_size``, ``target``, ``copies`` and
-    ``taken`` (words, repeats counted), one row per input row. A null source
-    is a source of its own, last in order. Documents without words have size
-    0 and take no words. An empty table gives an empty result.
-    """
+def _with_copies(docs: DataFrame, weights: Sequence[float], most_copies: int, seed: int) -> DataFrame:
+    """``row`` (all columns of ``docs``) with its id, sizes, target and number of ``copies``."""
     spark = docs.sparkSession
-    sized = docs.select("doc_id", F.col("source").alias("name"), word_count("text").alias("size"))
+    sized = docs.select(
+        F.struct(*docs.columns).alias("row"), "doc_id", F.col("source").alias("name"), word_count("text").alias("size")
+    )
     totals = sized.groupBy("name").agg(F.sum("size").alias("size")).collect()
     totals.sort(key=lambda r: (r["name"] is None, r["name"] or ""))
     sizes = [r["size"] for r in totals]
@@ -73,18 +62,33 @@ def mixing_plan(
         sized.join(rates, F.col("name").eqNullSafe(F.col("source_name")))
         .withColumn("rate", F.coalesce(rate, F.lit(1.0)))
         .withColumn("copies", (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")).cast("int"))
-        .select("doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
     )
 
 
-def mix_sources(
+def mixing_plan(
     docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies: int = MOST_COPIES, seed: int = 0
 ) -> DataFrame:
-    """``docs`` with all its columns, each row as often as the mix takes it."""
-    plan = mixing_plan(docs, weights, most_copies, seed).where("copies > 0")
-    plan = plan.groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies_taken"))
-    return (
-        docs.join(plan, docs["doc_id"] == plan["taken_id"])
-        .withColumn("copy_taken", F.explode(F.sequence(F.lit(1), F.col("copies_taken"))))
-        .select(*[docs[c] for c in docs.columns])
+    """How often the mix takes each row of ``docs`` (``doc_id``, ``text``, ``source``).
+
+    A source's repetition rate is its target over its size in words. Each
+    document is taken floor(rate) times, and once more with a probability of
+    the remaining fraction, drawn from a hash of its id and the seed, so that
+    reruns agree. Only one total per source reaches the driver.
+
+    Returns ``doc_id``, ``size``, ``source_size``, ``target``, ``copies`` and
+    ``taken`` (words, repeats counted), one row per input row. A null source
+    is a source of its own, last in order. Documents without words have size
+    0 and take no words; a source without any words is taken once. An empty
+    table gives an empty result.
+    """
+    return _with_copies(docs, weights, most_copies, seed).select(
+        "doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")
     )
+
+
+def mix_sources(
+    docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies: int = MOST_COPIES, seed: int = 0
+) -> DataFrame:
+    """``docs`` with all its columns, each row as often as ``mixing_plan`` takes it."""
+    taken = _with_copies(docs, weights, most_copies, seed).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

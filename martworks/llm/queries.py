@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martworks.llm import exact_dedup, language, mixing, packing, quality
+from martworks.llm import embedding_links, exact_dedup, language, mixing, ngram_join, packing, quality
 
 
 def table(spark: SparkSession, raw_root: str, name: str) -> DataFrame:
@@ -51,3 +51,13 @@ def source_mix(spark: SparkSession, raw_root: str) -> DataFrame:
     return mixing.mixing_plan(table(spark, raw_root, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken"
     )
+
+
+def near_duplicate_documents(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The group of near duplicates of every document, by its five-word n-grams."""
+    return ngram_join.near_duplicates(table(spark, raw_root, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The links and the group of every embedding among those with its label."""
+    return embedding_links.embedding_duplicates(table(spark, raw_root, "embeddings"))
