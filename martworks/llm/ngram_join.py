@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -212,11 +212,21 @@ def _alike(docs: DataFrame, pairs: DataFrame, levels: np.ndarray, starts: np.nda
     )
 
 
+def _can_reach(shared: Column, size_a: Column, size_b: Column) -> Column:
+    """Whether two sets can be alike that have ``shared`` of their rarest n-grams in common.
+
+    What they share beyond these lies in the rest of one of them, which holds
+    less than ``PERCENT`` of its n-grams.
+    """
+    rest = F.greatest(*(F.ceil(PERCENT * n / 100) - 1 for n in (size_a, size_b)))
+    return (100 + PERCENT) * (shared + rest) >= PERCENT * (size_a + size_b)
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Groups of documents (``doc_id``, ``text``) that are linked by n-gram similarity.
 
     Documents with the same n-grams are one from the start. The others are
-    compared where they share one of their rarest n-grams: first each with
+    compared where they share enough of their rarest n-grams: first each with
     one hub, the smallest document that shares most of these, which joins
     groups of near copies without pairing all their members; then every pair
     that is still in different groups and can reach the threshold. So no link
@@ -235,33 +245,40 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same = ["n_shingles", "digest", "digest2"]
     firsts = written(sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id")))
     rare = _rarest(docs, levels).join(firsts, F.col("doc") == F.col("first_id"), "left_semi")
-    grams = rare.select("doc", "size", F.posexplode("rare").alias("at", "gram"))
+    grams = rare.select("doc", "size", F.explode("rare").alias("gram"))
     by_gram = Window.partitionBy("gram")
     shared = written(
-        grams.withColumns({"holders": F.count("*").over(by_gram), "hub": F.min("doc").over(by_gram)})
+        grams.withColumns({"holders": F.count("*").over(by_gram), "hub": F.min(F.struct("doc", "size")).over(by_gram)})
         .where("holders > 1")
-        .select("doc", "size", "at", "gram", "hub")
+        .select("doc", "size", "gram", "hub")
     )
     hubs = (
-        shared.where("hub <> doc")
-        .groupBy("doc", "hub")
+        shared.where("hub.doc <> doc")
+        .groupBy("doc", "size", "hub")
         .count()
+        .where(_can_reach(F.col("count"), F.col("size"), F.col("hub.size")))
         .groupBy("doc")
-        .agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("hub"))
+        .agg(F.max_by("hub.doc", F.struct("count", -F.col("hub.doc"))).alias("hub"))
     )
+    holders = shared.select("doc").distinct()
+    docs = written(docs.join(holders, docs["doc_id"] == holders["doc"], "left_semi"))
     near = written(_alike(docs, written(hubs.select(F.col("hub").alias("a"), F.col("doc").alias("b"))), levels, starts))
     groups = written(connected_components(near))
 
     grouped = written(
         shared.join(groups, shared["doc"] == groups["node"], "left").select(
-            "doc", "size", "at", "gram", F.coalesce("component_id", "doc").alias("group")
+            "doc", "size", "gram", F.coalesce("component_id", "doc").alias("group")
         )
     )
     x, y = grouped.alias("x"), grouped.alias("y")
-    # What two documents can still share from their first common n-gram on must reach the overlap they need.
-    enough = (100 + PERCENT) * F.least(F.expr("x.size - x.at"), F.expr("y.size - y.at")) >= PERCENT * F.expr("x.size + y.size")
-    open_pairs = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.group") < F.col("y.group")) & enough)
-    open_pairs = written(open_pairs.select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct())
+    open_pairs = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.group") < F.col("y.group")))
+    open_pairs = (
+        open_pairs.groupBy(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"), F.col("x.size"), F.col("y.size"))
+        .agg(F.count("*").alias("shared"))
+        .toDF("a", "b", "size_a", "size_b", "shared")
+        .where(_can_reach(F.col("shared"), F.col("size_a"), F.col("size_b")))
+    )
+    open_pairs = written(open_pairs.select("a", "b"))
     links = near.union(_alike(docs, open_pairs, levels, starts))
     groups = written(connected_components(links))
 
