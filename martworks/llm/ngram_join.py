@@ -171,6 +171,51 @@ def _rarest(docs: DataFrame, levels: np.ndarray) -> DataFrame:
     return docs.mapInArrow(run, "doc long, size long, rare array<long>")
 
 
+def parities(grams: np.ndarray) -> np.ndarray:
+    """For each of a power of two of cells, at least four per n-gram, whether it holds an odd number of them."""
+    cells = 1 << max(6, (4 * len(grams) - 1).bit_length())
+    return (np.bincount(grams & (cells - 1), minlength=cells) & 1).astype(np.uint8)
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """N-grams that at least are in only one of two sets: each changes the parity of one cell.
+
+    Of sets with different numbers of cells, the larger one's are combined.
+    """
+    a, b = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    return int(np.bitwise_count(a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)).sum())
+
+
+def _of_ends(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The documents that occur in ``pairs``."""
+    ends = pairs.select(F.col("a").alias("end")).union(pairs.select("b")).distinct()
+    return docs.join(ends, docs["doc_id"] == ends["end"], "left_semi")
+
+
+def _possibly_alike(docs: DataFrame, pairs: DataFrame, levels: np.ndarray) -> DataFrame:
+    """``pairs`` without those whose sets differ too much by the parities of their cells."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [_ordered(t.as_py(), levels) for t in batch.column("text")]
+            bits = [np.packbits(parities(s), bitorder="little").tobytes() for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(bits, pa.binary())],
+                names=["doc", "size", "bits"],
+            )
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differ = [least_difference(x.as_py(), y.as_py()) for x, y in zip(batch.column("bits_a"), batch.column("bits_b"), strict=True)]
+            sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+            fits = (100 + PERCENT) * np.array(differ, np.int64) <= (100 - PERCENT) * sizes
+            yield batch.select(["a", "b"]).filter(pa.array(fits))
+
+    sketches = written(_of_ends(docs, pairs).mapInArrow(sketch, "doc long, size long, bits binary"))
+    both = pairs.join(sketches.toDF("b", "size_b", "bits_b"), "b").join(sketches.toDF("a", "size_a", "bits_a"), "a")
+    return written(both.mapInArrow(close, "a long, b long"))
+
+
 def _alike(docs: DataFrame, pairs: DataFrame, levels: np.ndarray, starts: np.ndarray) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) that are alike.
 
@@ -192,10 +237,8 @@ def _alike(docs: DataFrame, pairs: DataFrame, levels: np.ndarray, starts: np.nda
                 [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["doc", "size", "fragment", "grams"]
             )
 
-    ends = pairs.select(F.col("a").alias("end")).union(pairs.select("b")).distinct()
-    segments = written(
-        docs.join(ends, docs["doc_id"] == ends["end"], "left_semi").mapInArrow(cut, "doc long, size long, fragment int, grams array<long>")
-    )
+    pairs = _possibly_alike(docs, pairs, levels)
+    segments = _of_ends(docs, pairs).mapInArrow(cut, "doc long, size long, fragment int, grams array<long>")
     of_a = segments.toDF("a", "size_a", "fragment", "grams_a")
     of_b = segments.toDF("b", "size_b", "fragment", "grams_b")
     overlaps = (
