@@ -192,18 +192,24 @@ def _of_ends(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return docs.join(ends, docs["doc_id"] == ends["end"], "left_semi")
 
 
-def _possibly_alike(docs: DataFrame, pairs: DataFrame, levels: np.ndarray) -> DataFrame:
-    """``pairs`` without those whose sets differ too much by the parities of their cells."""
+def _sketched(docs: DataFrame, levels: np.ndarray) -> DataFrame:
+    """``docs`` with the size of each n-gram set and the parities of its cells."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [_ordered(t.as_py(), levels) for t in batch.column("text")]
             bits = [np.packbits(parities(s), bitorder="little").tobytes() for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(bits, pa.binary())],
-                names=["doc", "size", "bits"],
+                [batch.column("doc_id"), batch.column("text"), pa.array([len(s) for s in sets], pa.int64()), pa.array(bits, pa.binary())],
+                names=["doc_id", "text", "size", "bits"],
             )
 
+    return docs.mapInArrow(sketch, "doc_id long, text string, size long, bits binary")
+
+
+def _possibly_alike(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs`` without those whose sets differ too much by the parities of their cells."""
+
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             differ = [least_difference(x.as_py(), y.as_py()) for x, y in zip(batch.column("bits_a"), batch.column("bits_b"), strict=True)]
@@ -211,7 +217,7 @@ def _possibly_alike(docs: DataFrame, pairs: DataFrame, levels: np.ndarray) -> Da
             fits = (100 + PERCENT) * np.array(differ, np.int64) <= (100 - PERCENT) * sizes
             yield batch.select(["a", "b"]).filter(pa.array(fits))
 
-    sketches = written(_of_ends(docs, pairs).mapInArrow(sketch, "doc long, size long, bits binary"))
+    sketches = docs.select("doc_id", "size", "bits")
     both = pairs.join(sketches.toDF("b", "size_b", "bits_b"), "b").join(sketches.toDF("a", "size_a", "bits_a"), "a")
     return written(both.mapInArrow(close, "a long, b long"))
 
@@ -237,8 +243,8 @@ def _alike(docs: DataFrame, pairs: DataFrame, levels: np.ndarray, starts: np.nda
                 [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["doc", "size", "fragment", "grams"]
             )
 
-    pairs = _possibly_alike(docs, pairs, levels)
-    segments = _of_ends(docs, pairs).mapInArrow(cut, "doc long, size long, fragment int, grams array<long>")
+    pairs = _possibly_alike(docs, pairs)
+    segments = _of_ends(docs.select("doc_id", "text"), pairs).mapInArrow(cut, "doc long, size long, fragment int, grams array<long>")
     of_a = segments.toDF("a", "size_a", "fragment", "grams_a")
     of_b = segments.toDF("b", "size_b", "fragment", "grams_b")
     overlaps = (
@@ -270,7 +276,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Documents with the same n-grams are one from the start. The others are
     compared where they share enough of their rarest n-grams: first each with
-    one hub, the smallest document that shares most of these, which joins
+    one hub, a document whose own are shared most widely, which joins
     groups of near copies without pairing all their members; then every pair
     that is still in different groups and can reach the threshold. So no link
     between groups is missed.
@@ -288,40 +294,38 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same = ["n_shingles", "digest", "digest2"]
     firsts = written(sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id")))
     rare = _rarest(docs, levels).join(firsts, F.col("doc") == F.col("first_id"), "left_semi")
-    grams = rare.select("doc", "size", F.explode("rare").alias("gram"))
+    grams = rare.select("doc", "size", F.posexplode("rare").alias("at", "gram"))
     by_gram = Window.partitionBy("gram")
-    shared = written(
-        grams.withColumns({"holders": F.count("*").over(by_gram), "hub": F.min(F.struct("doc", "size")).over(by_gram)})
-        .where("holders > 1")
-        .select("doc", "size", "gram", "hub")
-    )
+    shared = written(grams.withColumn("holders", F.count("*").over(by_gram)).where("holders > 1"))
+    central = written(shared.groupBy("doc").agg(F.sum("holders").alias("weight")))
+    hub = F.max(F.struct("weight", -F.col("doc"), "doc", "size")).over(by_gram)
     hubs = (
-        shared.where("hub.doc <> doc")
+        shared.join(central, "doc")
+        .select("doc", "size", hub.alias("hub"))
+        .where("hub.doc <> doc")
         .groupBy("doc", "size", "hub")
         .count()
         .where(_can_reach(F.col("count"), F.col("size"), F.col("hub.size")))
         .groupBy("doc")
-        .agg(F.max_by("hub.doc", F.struct("count", -F.col("hub.doc"))).alias("hub"))
+        .agg(F.max_by("hub.doc", F.struct("count", "hub")).alias("hub"))
     )
     holders = shared.select("doc").distinct()
-    docs = written(docs.join(holders, docs["doc_id"] == holders["doc"], "left_semi"))
+    docs = written(_sketched(docs.join(holders, docs["doc_id"] == holders["doc"], "left_semi"), levels))
     near = written(_alike(docs, written(hubs.select(F.col("hub").alias("a"), F.col("doc").alias("b"))), levels, starts))
     groups = written(connected_components(near))
 
     grouped = written(
         shared.join(groups, shared["doc"] == groups["node"], "left").select(
-            "doc", "size", "gram", F.coalesce("component_id", "doc").alias("group")
+            "doc", "size", "at", "gram", F.coalesce("component_id", "doc").alias("group")
         )
     )
-    x, y = grouped.alias("x"), grouped.alias("y")
-    open_pairs = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.group") < F.col("y.group")))
-    open_pairs = (
-        open_pairs.groupBy(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"), F.col("x.size"), F.col("y.size"))
-        .agg(F.count("*").alias("shared"))
-        .toDF("a", "b", "size_a", "size_b", "shared")
-        .where(_can_reach(F.col("shared"), F.col("size_a"), F.col("size_b")))
-    )
-    open_pairs = written(open_pairs.select("a", "b"))
+    # Of two documents that are alike, the smaller one has their first common n-gram among its first ninth,
+    # and from there on both have as many n-grams left as they need to share.
+    x, y = grouped.where((100 + PERCENT) * (F.col("size") - F.col("at")) >= 2 * PERCENT * F.col("size")).alias("x"), grouped.alias("y")
+    smaller = F.expr("struct(x.size, x.doc) < struct(y.size, y.doc)")
+    enough = (100 + PERCENT) * F.least(F.expr("x.size - x.at"), F.expr("y.size - y.at")) >= PERCENT * F.expr("x.size + y.size")
+    open_pairs = x.join(y, F.expr("x.gram = y.gram and x.group <> y.group") & smaller & enough)
+    open_pairs = written(open_pairs.select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct())
     links = near.union(_alike(docs, open_pairs, levels, starts))
     groups = written(connected_components(links))
 
