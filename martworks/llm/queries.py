@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martworks.llm import embedding_links, exact_dedup, language, mixing, ngram_join, packing, quality
+from martworks.llm import (
+    embedding_links,
+    exact_dedup,
+    language,
+    main_text,
+    mixing,
+    ngram_join,
+    packing,
+    quality,
+    repeats,
+    url_filter,
+)
 
 
 def table(spark: SparkSession, raw_root: str, name: str) -> DataFrame:
@@ -61,3 +72,20 @@ def near_duplicate_documents(spark: SparkSession, raw_root: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, raw_root: str) -> DataFrame:
     """The links and the group of every embedding among those with its label."""
     return embedding_links.embedding_duplicates(table(spark, raw_root, "embeddings"))
+
+
+def judged_urls(spark: SparkSession, raw_root: str) -> DataFrame:
+    """A crawl verdict on the address of every page; host names with telling words are the examples to learn from."""
+    pages = table(spark, raw_root, "pages")
+    host, _ = url_filter.host_and_path("url")
+    return url_filter.filter_urls(pages, pages.select("url", url_filter.label_by_host_words(host).alias("label")))
+
+
+def page_texts(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_main_text(table(spark, raw_root, "pages"))
+
+
+def documents_without_repeats(spark: SparkSession, raw_root: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones."""
+    return repeats.remove_repeats(table(spark, raw_root, "documents")).drop("kept")
