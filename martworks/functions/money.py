@@ -1,9 +1,10 @@
 """Exact money aggregation and the two rounding rules used by reports.
 
-Money is summed as whole cents in a ``bigint`` and divided once at the end,
-so a total does not depend on how rows are split over partitions or on the
-order in which partial sums are merged. Means of money divide the exact sum
-by the count once.
+Whole cents are summed as exact decimals and divided once at the end, so a
+total does not depend on how rows are split over partitions or on the order
+in which partial sums are merged. What an amount holds beyond whole cents, and
+amounts too large to have any, are summed beside them as doubles, so nothing
+is lost. Means of money divide the sum by the count once.
 """
 
 from __future__ import annotations
@@ -12,19 +13,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: Beyond this a double has no cents to keep.
+LARGEST_IN_CENTS = 1e13
+
+
 def cents(c: Column) -> Column:
     """A money amount as whole cents; null when it does not fit a bigint (an absurd amount)."""
     return F.round(c * 100).try_cast("bigint")
 
 
+def _total(c: Column) -> Column:
+    """Exact sum of the whole cents plus the sum of what they leave over; null when every value is null."""
+    whole = F.when(F.abs(c) < LARGEST_IN_CENTS, cents(c)).otherwise(F.lit(0))
+    left_over = c - whole / F.lit(100.0)
+    return F.sum(whole.cast("decimal(18,0)")).cast("double") / F.lit(100.0) + F.sum(left_over)
+
+
 def money_sum(c: Column) -> Column:
     """Sum of a money column; nulls skipped, 0.0 when every value is null."""
-    return F.coalesce(F.sum(cents(c)), F.lit(0)) / F.lit(100.0)
+    return F.coalesce(_total(c), F.lit(0.0))
 
 
 def money_avg(c: Column) -> Column:
     """Mean of a money column; nulls skipped, null when every value is null."""
-    return F.try_divide(F.sum(cents(c)) / F.lit(100.0), F.count(c))
+    return F.try_divide(_total(c), F.count(c))
 
 
 def exact_avg(c: Column) -> Column:

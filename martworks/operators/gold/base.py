@@ -209,12 +209,12 @@ def order_items_enriched(
         *[v.alias(k) for k, v in purchase_date_parts(F.col("order_purchase_timestamp")).items() if k != "order_purchase_year"],
     )
     c = customers.select("customer_id", "customer_unique_id", "customer_state")
+    o = o.join(c, "customer_id", "left")
     p = products.select("product_id", "product_category_name", "product_category_name_english")
     s = sellers.select("seller_id", "seller_city", "seller_state")
     joined = (
         items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
         .join(o, "order_id", "left")
-        .join(c, "customer_id", "left")
         .join(p, "product_id", "left")
         .join(s, "seller_id", "left")
         .withColumn("item_total_value", F.col("price") + F.col("freight_value"))

@@ -157,31 +157,33 @@ class KeyRule:
         return self.parent_key or self.key_column
 
 
-def split_orphans(child: DataFrame, parent: DataFrame, rule: KeyRule) -> tuple[DataFrame, DataFrame]:
-    """(rows whose key has a parent, orphan rows); a null key is an orphan."""
-    keys = parent.select(F.col(rule.parent_column).alias("_parent_key")).distinct()
-    cond = F.col(rule.key_column) == F.col("_parent_key")
-    return child.join(keys, cond, "left_semi"), child.join(keys, cond, "left_anti")
+def with_parents(child: DataFrame, parent: DataFrame, rule: KeyRule) -> DataFrame:
+    """Every child row with ``has_parent``; a null key has none."""
+    keys = parent.select(F.col(rule.parent_column).alias("_parent_key")).where("_parent_key is not null").distinct()
+    joined = child.join(keys, F.col(rule.key_column) == F.col("_parent_key"), "left")
+    return joined.withColumn("has_parent", F.col("_parent_key").isNotNull()).drop("_parent_key")
 
 
-def orphan_counts(child: DataFrame, parent: DataFrame, rule: KeyRule) -> DataFrame:
-    """One report row for ``rule``.
-
-    The child side is reduced to one row per key with its row count before the
-    join, so a hot key is counted by partial aggregation and the join only sees
-    distinct keys.
-    """
-    per_key = child.groupBy(F.col(rule.key_column).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
-    keys = parent.select(F.col(rule.parent_column).alias("_key")).distinct().withColumn("_has_parent", F.lit(True))
-    joined = per_key.join(keys, "_key", "left")
-    return joined.agg(
+def orphan_counts(checked: DataFrame, rule: KeyRule) -> DataFrame:
+    """One report row for ``rule`` from its child rows with ``has_parent``."""
+    return checked.agg(
         F.lit(rule.rule_id).alias("rule_id"),
         F.lit(rule.child_table).alias("child_table"),
         F.lit(rule.parent_table).alias("parent_table"),
         F.lit(rule.key_column).alias("key_column"),
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("total_records"),
-        F.coalesce(F.sum(F.when(F.col("_has_parent"), F.col("_rows"))), F.lit(0)).cast("bigint").alias("passed_records"),
-        F.coalesce(F.sum(F.when(F.col("_has_parent").isNull(), F.col("_rows"))), F.lit(0))
-        .cast("bigint")
-        .alias("orphan_records"),
+        F.count(F.lit(1)).alias("total_records"),
+        F.count_if("has_parent").alias("passed_records"),
+        F.count_if(~F.col("has_parent")).alias("orphan_records"),
+    )
+
+
+def orphan_rows(checked: DataFrame, rule: KeyRule) -> DataFrame:
+    """The order and the key of every child row that breaks ``rule``."""
+    return checked.where(~F.col("has_parent")).select(
+        F.lit(rule.rule_id).alias("dq_rule_id"),
+        F.lit(rule.child_table).alias("child_table"),
+        F.lit(rule.parent_table).alias("parent_table"),
+        F.lit(rule.key_column).alias("key_column"),
+        "order_id",
+        F.col(rule.key_column).alias("key_value"),
     )

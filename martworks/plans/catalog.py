@@ -5,17 +5,20 @@ nine ``raw_<table>.parquet`` datasets, and returns a lazy DataFrame that
 reads those tables whole: the Silver cleaning, Gold base tables, marts and
 report queries are composed into one plan per query and left to Catalyst.
 
-The job functions at the end (``bronze_ingest`` ... ``full_refresh``) also
-write: they run the layer jobs into a fresh lake folder under the session's
-checkpoint directory (see ``martworks.session.lake_root``) and return the
-job log.
+The job functions at the end (``bronze_ingest`` ... ``gold_log``) also write:
+they run the layer jobs into the session's lake (see
+``martworks.session.lake_root``), where each run replaces what the one before
+published, and return the job log. Each call lands its own Bronze folder.
 """
 
 from __future__ import annotations
 
+import secrets
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from martworks.operators import quality
 from martworks.operators.analytics import measures, queries, reports
@@ -89,7 +92,7 @@ def _quarantine(spark: SparkSession, raw_root: str, table: str) -> DataFrame:
     """Write the table's rejected rows as the current quarantine version and return them."""
     ctx = jobs.RunContext.start(lake_root(spark))
     rejected = _silver(spark, raw_root).rejected(table, ctx.clock)
-    published = sinks.publish(rejected, ctx.lake, "rejected", table, ctx.run_id, ctx.clock)
+    published = sinks.publish(rejected, ctx.lake, "rejected", table, ctx.run_id)
     return spark.read.schema(rejected.schema).parquet(published.path)
 
 
@@ -132,7 +135,7 @@ def dq_report(spark, raw_root):
     for table, rules in RULES.items():
         part = quality.rule_report(silver.tagged(table), table, rules, ctx.clock)
         report = part if report is None else report.unionByName(part)
-    published = sinks.publish(report, ctx.lake, "report", "dq_report", ctx.run_id, ctx.clock)
+    published = sinks.publish(report, ctx.lake, "report", "dq_report", ctx.run_id)
     return spark.read.schema(report.schema).parquet(published.path)
 
 
@@ -147,13 +150,29 @@ KEY_RULES = (
 )
 
 
-def dq_referential_integrity(spark, raw_root):
+def _key_checks(spark: SparkSession, raw_root: str) -> list[tuple[quality.KeyRule, DataFrame]]:
+    """Publish the child rows of each key rule, passed and orphan rows in folders apart, and read them back."""
+    ctx = jobs.RunContext.start(lake_root(spark))
     silver = _silver(spark, raw_root)
-    report = None
-    for rule in KEY_RULES:
-        part = quality.orphan_counts(silver.table(rule.child_table), silver.table(rule.parent_table), rule)
-        report = part if report is None else report.unionByName(part)
-    return report
+
+    def check(rule: quality.KeyRule) -> tuple[sinks.Published, tuple[quality.KeyRule, DataFrame]]:
+        rows = quality.with_parents(silver.table(rule.child_table), silver.table(rule.parent_table), rule)
+        version = sinks.write_version(rows, ctx.lake, "key_rules", rule.rule_id, ctx.run_id, ["has_parent"])
+        return version, (rule, spark.read.schema(rows.schema).parquet(version.path))
+
+    checked = jobs.each(ctx, KEY_RULES, check)
+    sinks.commit(spark, ctx.lake, [version for version, _ in checked])
+    return [found for _, found in checked]
+
+
+def dq_referential_integrity(spark, raw_root):
+    """Child rows, passed rows and orphans of each key rule."""
+    return reduce(DataFrame.unionByName, [quality.orphan_counts(rows, rule) for rule, rows in _key_checks(spark, raw_root)])
+
+
+def orphan_records(spark, raw_root):
+    """Every Silver row whose key has no parent, once per rule it breaks."""
+    return reduce(DataFrame.unionByName, [quality.orphan_rows(rows, rule) for rule, rows in _key_checks(spark, raw_root)])
 
 
 # Gold base tables ------------------------------------------------------------
@@ -387,28 +406,50 @@ def regional_drilldown(spark, raw_root):
 # Layer jobs ------------------------------------------------------------------
 
 
+def _run(spark: SparkSession) -> jobs.RunContext:
+    return jobs.RunContext.start(lake_root(spark)).with_own_bronze()
+
+
 def bronze_ingest(spark, raw_root):
-    """Land the raw tables in a fresh lake and return the ingestion log."""
-    return jobs.bronze_ingest(spark, raw_root, jobs.RunContext.start(lake_root(spark)))
+    """Land the raw tables and return this run's rows of the ingestion log."""
+    return jobs.bronze_ingest(spark, raw_root, _run(spark))
 
 
 def silver_build(spark, raw_root):
     """Land the raw tables, then build Silver from the newest Bronze day; returns the Silver log."""
-    ctx = jobs.RunContext.start(lake_root(spark))
+    ctx = _run(spark)
     jobs.bronze_ingest(spark, raw_root, ctx)
     return jobs.silver_build(spark, ctx)
 
 
 def gold_build(spark, raw_root):
     """Land, clean and build the nine marts; returns the Gold log."""
-    ctx = jobs.RunContext.start(lake_root(spark))
-    jobs.bronze_ingest(spark, raw_root, ctx)
-    jobs.silver_build(spark, ctx)
-    return jobs.gold_build(spark, ctx)
+    return full_refresh(spark, raw_root)
 
 
 def full_refresh(spark, raw_root):
-    return jobs.full_refresh(spark, raw_root, lake_root(spark))
+    """Raw to Bronze to Silver to Gold; returns the Gold log."""
+    ctx = _run(spark)
+    return jobs.full_refresh(spark, raw_root, ctx.lake, ctx=ctx)
+
+
+def ingestion_log(spark, raw_root):
+    """The lasting log of two landings into a lake of their own, as read back after the second."""
+    lake = f"{lake_root(spark)}/logged/{secrets.token_hex(8)}"
+    for _ in range(2):
+        jobs.bronze_ingest(spark, raw_root, jobs.RunContext.start(lake))
+    log = spark.read.schema(jobs.INGESTION_LOG_SCHEMA).parquet(jobs.ingestion_log_path(lake))
+    run = F.dense_rank().over(Window.orderBy("ingestion_timestamp", "batch_id")).cast("bigint")
+    return log.select(run.alias("run_no"), *log.columns)
+
+
+def gold_log(spark, raw_root):
+    """The published log of the second of two Gold builds."""
+    ctx = _run(spark)
+    jobs.full_refresh(spark, raw_root, ctx.lake, ctx=ctx)
+    again = jobs.RunContext.start(ctx.lake)
+    jobs.gold_build(spark, again)
+    return sinks.read_current(spark, ctx.lake, "logs", "gold_log")
 
 
 # Building blocks over whole raw tables ----------------------------------------

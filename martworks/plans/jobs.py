@@ -18,10 +18,11 @@ from __future__ import annotations
 import secrets
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +65,16 @@ class RunContext:
     ingestion_date: date
     run_id: str
     parallelism: int = DEFAULT_PARALLELISM
+    bronze: str = ""
+
+    @property
+    def landing(self) -> str:
+        """The folder that holds Bronze: the lake, unless the run has one of its own."""
+        return self.bronze or self.lake
+
+    def with_own_bronze(self) -> RunContext:
+        """This run with a Bronze folder that holds nothing but its own batches."""
+        return replace(self, bronze=f"{self.lake.rstrip('/')}/landings/run={self.run_id}")
 
     @classmethod
     def start(
@@ -78,7 +89,7 @@ class RunContext:
         return cls(lake, clock, day, f"{clock:%Y%m%dT%H%M%S%f}_{secrets.token_hex(3)}", parallelism)
 
 
-def _each(ctx: RunContext, names: Iterable[str], work: Callable[[str], object]) -> list:
+def each(ctx: RunContext, names: Iterable, work: Callable) -> list:
     """Run ``work`` for every name, a few at a time, keeping the input order of results."""
     names = list(names)
     with ThreadPoolExecutor(max_workers=max(1, min(ctx.parallelism, len(names) or 1))) as pool:
@@ -86,7 +97,36 @@ def _each(ctx: RunContext, names: Iterable[str], work: Callable[[str], object])
 
 
 def _error(exc: Exception) -> str:
-    return f"{type(exc).__name__}: {exc}"[:2000]
+    return f"{type(exc).__name__}: {exc}"
+
+
+def ingestion_log_path(lake: str) -> str:
+    return f"{lake.rstrip('/')}/logs/ingestion_log"
+
+
+def log_landed(spark: SparkSession, lake: str, rows: list[tuple]) -> DataFrame:
+    """Append rows to the lake's ingestion log and return them."""
+    result = spark.createDataFrame(rows, INGESTION_LOG_SCHEMA)
+    result.coalesce(1).write.mode("append").parquet(ingestion_log_path(lake))
+    return result
+
+
+def logged_sources(spark: SparkSession, lake: str, table: str) -> set[str]:
+    """The sources of ``table`` that have been landed in full; none before the first log."""
+    try:
+        log = spark.read.schema(INGESTION_LOG_SCHEMA).parquet(ingestion_log_path(lake))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()
+    return {r[0] for r in log.where((F.col("table_name") == table) & (F.col("status") == SUCCESS)).select("source_file").collect()}
+
+
+def complete_batches(spark: SparkSession, lake: str) -> dict[str, list[str]]:
+    """The batches of each table that the ingestion log records as landed in full."""
+    log = spark.read.schema(INGESTION_LOG_SCHEMA).parquet(ingestion_log_path(lake))
+    rows = log.where(F.col("status") == SUCCESS).groupBy("table_name").agg(F.collect_set("batch_id").alias("batches"))
+    return {r["table_name"]: r["batches"] for r in rows.collect()}
 
 
 def bronze_ingest(
@@ -124,14 +164,13 @@ def bronze_ingest(
                 return (name, source, 0, SKIPPED, None, batch_id, ctx.clock)
             counted = Observation()
             stamped = bronze.add_audit_columns(landed, spec, ctx.clock, batch_id, ctx.ingestion_date)
-            bronze.append_batch(stamped.observe(counted, F.count(F.lit(1)).alias("rows")), ctx.lake, name)
+            bronze.append_batch(stamped.observe(counted, F.count(F.lit(1)).alias("rows")), ctx.landing, name)
             return (name, source, int(counted.get["rows"]), SUCCESS, None, batch_id, ctx.clock)
         except Exception as exc:
             return (name, source, 0, FAILED, _error(exc), batch_id, ctx.clock)
 
-    log = _each(ctx, tables, land)
-    result = spark.createDataFrame(log, INGESTION_LOG_SCHEMA)
-    result.coalesce(1).write.mode("append").parquet(f"{ctx.lake.rstrip('/')}/logs/ingestion_log")
+    log = each(ctx, tables, land)
+    result = log_landed(spark, ctx.lake, log)
     if fail_at_end and any(row[3] == FAILED for row in log):
         raise JobFailed(f"bronze ingestion failed for {[r[0] for r in log if r[3] == FAILED]}")
     return result
@@ -149,13 +188,17 @@ def silver_build(
     order. Each table's tagged frame is persisted once and feeds the Silver
     write, the quarantine write and the rule counts. A failed table does not
     stop the others; the versions of the tables that succeeded are committed
-    together at the end.
+    together at the end. Only batches that the ingestion log records as
+    complete are read, so a landing that stopped halfway changes nothing.
     """
+    batches = complete_batches(spark, ctx.lake)
+    errors: dict[str, str] = {}
+
     def build(name: str):
         spec = TABLES[name]
         tagged = None
         try:
-            landed = bronze.latest_partition_scan(spark, ctx.lake, name)
+            landed = bronze.latest_partition_scan(spark, ctx.landing, name, batches.get(name, []))
             bronze_rows = landed.count()
             source = RawSilver(lambda _: landed, order_by=BRONZE_ROW_ORDER)
             tagged = source.tagged(name).persist(StorageLevel.MEMORY_AND_DISK)
@@ -171,27 +214,28 @@ def silver_build(
             report = rule_report(tagged, name, RULES[name], ctx.clock).collect()
             row = (name, bronze_rows, silver.rows, quarantine.rows, SUCCESS)
             return row, [silver, quarantine], report
-        except Exception:
+        except Exception as exc:
+            errors[name] = _error(exc)
             return (name, 0, 0, 0, FAILED), [], []
         finally:
             if tagged is not None:
                 tagged.unpersist()
 
-    results = _each(ctx, tables, build)
+    results = each(ctx, tables, build)
     versions = [v for _, vs, _ in results for v in vs]
     report_rows = [r for _, _, rows in results for r in rows]
     if report_rows:
         report = spark.createDataFrame(report_rows, RULE_REPORT_SCHEMA)
         versions.append(sinks.write_version(report, ctx.lake, "report", "dq_report", ctx.run_id))
-    sinks.commit(spark, ctx.lake, versions, ctx.clock)
+    sinks.commit(spark, ctx.lake, versions)
     log = [row for row, _, _ in results]
     result = spark.createDataFrame(log, SILVER_LOG_SCHEMA)
     if fail_at_end and any(row[4] == FAILED for row in log):
-        raise JobFailed(f"silver build failed for {[r[0] for r in log if r[4] == FAILED]}")
+        raise JobFailed(f"silver build failed: {errors}")
     return result
 
 
-def gold_build(spark: SparkSession, ctx: RunContext) -> DataFrame:
+def gold_build(spark: SparkSession, ctx: RunContext, fail_at_end: bool = True) -> DataFrame:
     """Build the nine marts from the current Silver tables, publish them and register views.
 
     The order-grain and item-grain base tables are written once and read
@@ -202,7 +246,7 @@ def gold_build(spark: SparkSession, ctx: RunContext) -> DataFrame:
     if missing:
         raise FileNotFoundError(f"Silver tables {missing} are missing from {ctx.lake}")
     model = Marketplace(StoredSilver(lambda name: spark.read.parquet(silver_paths[name])))
-    base = dict(zip(("orders", "order_items"), _each(
+    base = dict(zip(("orders", "order_items"), each(
         ctx,
         ("orders", "order_items"),
         lambda name: sinks.write_version(
@@ -222,13 +266,15 @@ def gold_build(spark: SparkSession, ctx: RunContext) -> DataFrame:
         except Exception as exc:
             return (name, 0, FAILED, _error(exc), ctx.clock), None
 
-    results = _each(ctx, MARTS, build)
+    results = each(ctx, MARTS, build)
     log = [row for row, _ in results]
     result = spark.createDataFrame(log, GOLD_LOG_SCHEMA)
     versions = [*base.values(), *(v for _, v in results if v is not None)]
     versions.append(sinks.write_version(result, ctx.lake, "logs", "gold_log", ctx.run_id))
-    sinks.commit(spark, ctx.lake, versions, ctx.clock)
+    sinks.commit(spark, ctx.lake, versions)
     sinks.register_views(spark, ctx.lake, "gold", [r[0] for r in log if r[2] == SUCCESS])
+    if fail_at_end and any(row[2] == FAILED for row in log):
+        raise JobFailed(f"gold build failed: { {r[0]: r[3] for r in log if r[2] == FAILED} }")
     return result
 
 
@@ -238,12 +284,13 @@ def full_refresh(
     lake: str,
     ingestion_date: date | None = None,
     clock: datetime | None = None,
+    ctx: RunContext | None = None,
 ) -> DataFrame:
     """Raw to Bronze to Silver to Gold with one ingestion date; returns the Gold log.
 
     Each stage starts only after the previous one has written its output.
     """
-    ctx = RunContext.start(lake, clock, ingestion_date)
+    ctx = ctx or RunContext.start(lake, clock, ingestion_date)
     bronze_ingest(spark, raw_root, ctx)
     silver_build(spark, ctx)
     return gold_build(spark, ctx)

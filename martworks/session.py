@@ -1,18 +1,17 @@
 """Where the lake lives: a folder under the cluster's shared checkpoint directory.
 
 Jobs write to the lake folder named by the Spark setting
-``martworks.lake.root`` when it is set; otherwise each call gets a fresh
-folder under the session's checkpoint directory (``spark.checkpoint.dir``),
-which on a cluster is shared storage every executor can reach. Only a
-local-mode session without either setting falls back to a new temporary
-folder on this machine.
+``martworks.lake.root`` when it is set; otherwise to one lasting folder under
+the session's checkpoint directory (``spark.checkpoint.dir``), which on a
+cluster is shared storage every executor can reach. So each run replaces what
+the one before published. Only a local-mode session without either setting
+falls back to a temporary folder on this machine, one for the session.
 """
 
 from __future__ import annotations
 
-import secrets
 import tempfile
-from datetime import datetime
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -27,13 +26,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
+@cache
+def _local_folder(application: str) -> str:
+    return tempfile.mkdtemp(prefix=f"{application}-")
+
+
 def lake_root(spark: SparkSession) -> str:
     configured = spark.conf.get(LAKE_ROOT_SETTING, None)
     if configured:
         return configured
-    base = checkpoint_dir(spark)
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
     if not base:
-        if spark.sparkContext.master.startswith("local"):
-            return tempfile.mkdtemp(prefix="martworks-lake-")
-        raise RuntimeError(f"set {LAKE_ROOT_SETTING} or spark.checkpoint.dir to a shared folder for the lake")
-    return f"{base.rstrip('/')}/martworks-lake/{datetime.now():%Y%m%dT%H%M%S}_{secrets.token_hex(4)}"
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError(f"set {LAKE_ROOT_SETTING} or spark.checkpoint.dir to a shared folder for the lake")
+        base = _local_folder(spark.sparkContext.applicationId)
+    return f"{base.rstrip('/')}/martworks-lake"

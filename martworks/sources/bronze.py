@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import secrets
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,15 +53,23 @@ def append_batch(df: DataFrame, lake: str, table: str) -> None:
     df.write.mode("append").partitionBy("ingestion_date").parquet(bronze_path(lake, table))
 
 
-def latest_partition_scan(spark: SparkSession, lake: str, table: str) -> DataFrame:
+def latest_partition_scan(spark: SparkSession, lake: str, table: str, batches: Sequence[str] | None = None) -> DataFrame:
     """Every batch of the greatest ``ingestion_date``; a table with no partition is an error.
 
+    With ``batches``, only these count: what a stopped run left behind is not read.
+
     The greatest day is read from the partition folders Spark listed when it
     opened the table (no job runs), then used as a literal partition filter,
     so the scan reads only that day's folder.
     """
     path = bronze_path(lake, table)
     landed = spark.read.parquet(path)
+    if batches is not None:
+        landed = landed.where(F.col("batch_id").isin(list(batches)))
+        newest = landed.agg(F.max("ingestion_date")).first()[0]
+        if newest is None:
+            raise FileNotFoundError(f"{path} has no complete batch")
+        return landed.where(F.col("ingestion_date") == F.lit(newest))
     days = {m.group(1) for f in landed.inputFiles() if (m := _DAY_FOLDER.search(f))}
     if not days:
         raise FileNotFoundError(f"{path} has no ingestion_date partition")

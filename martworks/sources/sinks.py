@@ -11,9 +11,11 @@ version current, and rerunning simply commits a newer one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,14 +43,14 @@ def table_path(lake: str, layer: str, table: str, run_id: str) -> str:
     return f"{lake.rstrip('/')}/{layer}/{table}/run={run_id}"
 
 
-def verified_parquet_write(df: DataFrame, path: str) -> int:
+def verified_parquet_write(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Write ``df`` to a new Parquet folder and return the verified row count.
 
     The count is observed on the write itself and compared with a count of
     the files read back (a count that reads no columns).
     """
     observed = Observation()
-    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.partitionBy(*partition_by).mode("errorifexists").parquet(path)
     written = int(observed.get["rows"])
     read_back = df.sparkSession.read.schema(df.schema).parquet(path).count()
     if read_back != written:
@@ -56,24 +58,27 @@ def verified_parquet_write(df: DataFrame, path: str) -> int:
     return read_back
 
 
-def write_version(df: DataFrame, lake: str, layer: str, table: str, run_id: str) -> Published:
+def write_version(
+    df: DataFrame, lake: str, layer: str, table: str, run_id: str, partition_by: Sequence[str] = ()
+) -> Published:
     """Write a new, not yet current, version of ``layer/table`` and verify its row count."""
     path = table_path(lake, layer, table, run_id)
-    return Published(layer, table, run_id, path, verified_parquet_write(df, path))
+    return Published(layer, table, run_id, path, verified_parquet_write(df, path, partition_by))
 
 
-def commit(spark: SparkSession, lake: str, versions: list[Published], clock: datetime) -> None:
-    """Make the given versions current with one append to the commit log."""
+def commit(spark: SparkSession, lake: str, versions: list[Published]) -> None:
+    """Make the given versions current with one append to the commit log. The latest commit counts, whenever its run began."""
     if not versions:
         return
-    rows = [(v.layer, v.table, v.run_id, v.path, v.rows, clock) for v in versions]
+    now = datetime.now()
+    rows = [(v.layer, v.table, v.run_id, v.path, v.rows, now) for v in versions]
     spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(_commit_log(lake))
 
 
-def publish(df: DataFrame, lake: str, layer: str, table: str, run_id: str, clock: datetime) -> Published:
+def publish(df: DataFrame, lake: str, layer: str, table: str, run_id: str) -> Published:
     """Write a new version of ``layer/table`` and make it current."""
     version = write_version(df, lake, layer, table, run_id)
-    commit(df.sparkSession, lake, [version], clock)
+    commit(df.sparkSession, lake, [version])
     return version
 
 
@@ -81,7 +86,9 @@ def current_paths(spark: SparkSession, lake: str, layer: str) -> dict[str, str]:
     """Folder of the newest committed version of every table of ``layer``, from one read of the log."""
     try:
         commits = spark.read.schema(COMMIT_SCHEMA).parquet(_commit_log(lake))
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return {}
     newest = Window.partitionBy("table_name").orderBy(F.desc("committed_at"), F.desc("run_id"))
     rows = (

@@ -124,8 +124,21 @@ def test_rounding_rules(spark):
     assert [r[0] for r in df.select(pct(F.col("a"), F.col("b"))).collect()] == [12.5, None]
 
 
-def test_absurd_amounts_do_not_fail_money_sums(spark):
-    from martworks.functions import money_sum
+@pytest.mark.parametrize(
+    "amounts, total, mean",
+    [
+        ([1.25, 9e99, 2.5], 9e99, 3e99),
+        ([10.0, 9e99], 9e99, 4.5e99),
+        ([0.004, 0.004, 0.004], 0.012, 0.004),
+        ([5e16, 6e16], 1.1e17, 5.5e16),
+        ([0.1, 0.2, None], 0.3, 0.15),
+        ([None], 0.0, None),
+    ],
+)
+def test_money_sums_and_means_keep_every_amount(spark, amounts, total, mean):
+    from martworks.functions import money_avg, money_sum
 
-    df = spark.createDataFrame([(1.25,), (9e99,), (2.5,)], "v double")
-    assert df.agg(money_sum(F.col("v"))).first()[0] == 3.75
+    df = spark.createDataFrame([(a,) for a in amounts], "v double")
+    got = df.agg(money_sum(F.col("v")), money_avg(F.col("v"))).first()
+    assert got[0] == pytest.approx(total)
+    assert got[1] == (None if mean is None else pytest.approx(mean))

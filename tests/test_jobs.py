@@ -9,8 +9,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from martworks.plans import jobs
-from martworks.sources import sinks
+from martworks.plans import catalog, jobs
+from martworks.schemas import TABLES
+from martworks.sources import bronze, sinks
 from martworks.sources.raw import csv_scan
 
 
@@ -55,6 +56,19 @@ def test_restart_after_a_stop_matches_a_clean_run(spark, raw_root):
         assert _contents(spark, stopped, "gold", t) == _contents(spark, clean, "gold", t)
 
 
+def test_half_written_batch_changes_nothing(spark, raw_root):
+    """A stopped landing left only the later repeat of each order, with another status; it is not in the log."""
+    ctx = jobs.RunContext.start(tempfile.mkdtemp(prefix="martworks-lake-"), ingestion_date=date(2026, 5, 7))
+    half = spark.read.parquet(f"{raw_root}/raw_orders.parquet").withColumn("order_status", F.lit("canceled"))
+    stamped = bronze.add_audit_columns(half, TABLES["orders"], datetime(2020, 1, 1), "batch_half", ctx.ingestion_date)
+    bronze.append_batch(stamped, ctx.lake, "orders")
+    jobs.bronze_ingest(spark, raw_root, ctx, tables=("orders",))
+    jobs.silver_build(spark, ctx, tables=("orders",))
+    silver = sinks.read_current(spark, ctx.lake, "silver", "orders")
+    clean = catalog.silver_orders(spark, raw_root)
+    assert silver.groupBy("order_status").count().exceptAll(clean.groupBy("order_status").count()).isEmpty()
+
+
 def test_bronze_marks_missing_and_empty_tables(spark, raw_root):
     empty_root = Path(tempfile.mkdtemp(prefix="martworks-raw-"))
     src = spark.read.parquet(f"{raw_root}/raw_sellers.parquet")
@@ -96,7 +110,6 @@ def test_csv_scan_reads_quoted_newlines_and_keeps_text(spark):
 
 
 def test_reports_from_the_lake_equal_reports_from_raw(spark, raw_root):
-    from martworks.plans import catalog
     from martworks.plans.model import Marketplace
 
     lake = tempfile.mkdtemp(prefix="martworks-lake-")
@@ -107,15 +120,15 @@ def test_reports_from_the_lake_equal_reports_from_raw(spark, raw_root):
 
 
 def test_orphan_rows_are_kept_apart(spark):
-    from martworks.operators.quality import KeyRule, orphan_counts, split_orphans
+    from martworks.operators.quality import KeyRule, orphan_counts, orphan_rows, with_parents
 
     # Made-up child and parent keys for the test.
     child = spark.createDataFrame([("o1",), ("o2",), (None,), ("o1",)], "order_id string")
     parent = spark.createDataFrame([("o1",)], "order_id string")
     rule = KeyRule("DQ-PAY-005", "payments", "orders", "order_id")
-    passed, orphans = split_orphans(child, parent, rule)
-    assert passed.count() == 2 and orphans.count() == 2
-    (row,) = orphan_counts(child, parent, rule).collect()
+    checked = with_parents(child, parent, rule)
+    assert sorted(r.key_value or "" for r in orphan_rows(checked, rule).collect()) == ["", "o2"]
+    (row,) = orphan_counts(checked, rule).collect()
     assert (row.total_records, row.passed_records, row.orphan_records) == (4, 2, 2)
 
 

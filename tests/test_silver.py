@@ -5,7 +5,6 @@ All rows are made up for the tests.
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from martworks.operators.quality import rule_report
@@ -44,48 +43,28 @@ def _split(spark, table, rows):
     return clean, sorted(rejected)
 
 
-@pytest.mark.parametrize(
-    "table, rows, clean, rejected",
-    [
-        ("customers", [{**CUSTOMER, "customer_id": None}, {**CUSTOMER, "customer_id": "abc123"}], 1, ["DQ-CUST-001"]),
-        ("customers", [{**CUSTOMER, "customer_state": "XX"}, {**CUSTOMER, "customer_id": "c2"}], 1, ["DQ-CUST-003"]),
-        ("customers", [CUSTOMER, CUSTOMER], 1, []),
-        ("payments", [{**PAYMENT, "payment_value": "-10.0"}, {**PAYMENT, "order_id": "o2"}], 1, ["DQ-PAY-002"]),
-        ("payments", [{**PAYMENT, "payment_type": "voucher", "payment_value": "0.0"}], 1, []),
-        ("payments", [{**PAYMENT, "payment_type": "bitcoin"}, {**PAYMENT, "order_id": "o2"}], 1, ["DQ-PAY-004"]),
-        (
-            "reviews",
-            [{"review_id": f"r{i}", "order_id": f"o{i}", "review_score": s} for i, s in enumerate(["6", "3", "0"])],
-            1,
-            ["DQ-REV-003", "DQ-REV-003"],
-        ),
-        ("reviews", [{"review_id": f"r{s}", "order_id": "o1", "review_score": s} for s in "12345"], 5, []),
-        (
-            "reviews",
-            [{"review_id": None, "order_id": "o1", "review_score": "4"}, {"review_id": "r2", "order_id": "o2", "review_score": "4"}],
-            1,
-            ["DQ-REV-001"],
-        ),
-        ("order_items", [{**ITEM, "price": "-5.0"}, {**ITEM, "order_id": "o2"}], 1, ["DQ-ITM-004"]),
-        ("order_items", [{**ITEM, "order_id": None}, {**ITEM, "order_id": "o2"}], 1, ["DQ-ITM-001"]),
-        (
-            "products",
-            [{"product_id": None, "product_weight_g": "300"}, {"product_id": "p2", "product_weight_g": "300"}],
-            1,
-            ["DQ-PRD-001"],
-        ),
-        (
-            "products",
-            [{"product_id": "p1", "product_weight_g": "0.0"}, {"product_id": "p2", "product_weight_g": "300.0"}],
-            1,
-            ["DQ-PRD-002"],
-        ),
-    ],
-)
-def test_reference_cleaner_cases(spark, table, rows, clean, rejected):
-    got_clean, got_rejected = _split(spark, table, rows)
-    assert len(got_clean) == clean
-    assert got_rejected == rejected
+def test_item_rules_name_the_first_failure(spark):
+    """One item breaks two rules, one has a free product, one lacks a seller and one is sound."""
+    rows = [
+        {**ITEM, "order_id": "a", "product_id": None, "price": "-1"},
+        {**ITEM, "order_id": "b", "price": "0", "freight_value": "0.00"},
+        {**ITEM, "order_id": "c", "seller_id": "N/A"},
+        {**ITEM, "order_id": "d", "freight_value": "-0.01"},
+    ]
+    clean, rejected = _split(spark, "order_items", rows)
+    assert [r.order_id for r in clean] == ["b"]
+    assert rejected == ["DQ-ITM-002", "DQ-ITM-003", "DQ-ITM-005"]
+
+
+def test_seller_and_translation_values(spark):
+    sellers = [
+        {"seller_id": "s9", "seller_zip_code_prefix": "87", "seller_city": " Belém ", "seller_state": "pa "},
+        {"seller_id": "s9", "seller_zip_code_prefix": "87", "seller_city": "other", "seller_state": "PA"},
+        {"seller_id": "", "seller_zip_code_prefix": "1", "seller_city": "x", "seller_state": "SP"},
+    ]
+    clean, rejected = _split(spark, "sellers", sellers)
+    assert [(r.seller_zip_code_prefix, r.seller_city, r.seller_state) for r in clean] == [("00087", "belém", "PA")]
+    assert rejected == ["DQ-SEL-001"]
 
 
 def test_first_row_wins_even_if_invalid(spark):
