@@ -14,9 +14,9 @@ _WORDS = "a sentence of the story goes on for a while and says what happened ".s
 _LENGTHS = (4, 9, 30, 2, 14, 60, 6, 22)
 _MAIN = ("article", "main", 'div class="content"', 'div class="post entry"', 'section class="story text"', 'div id="article-body"', "div")
 _PARTS = (
-    "<h1>Title of the story</h1><p>{t}</p><p>{t}{t}</p><h2>Part</h2><p>{t}<a href='/x'>a source</a> {t}</p><p>{t}</p>",
-    "<header><h1>Title</h1></header><p>Short.</p><p>{t}</p><ul><li>first point</li><li>second point</li></ul><blockquote><p>{t}</p></blockquote><p>{t}{t}{t}</p>",
-    "<h1>Title</h1><p>{t}</p><figure><figcaption>What it shows</figcaption></figure><table><tr><td>1</td><td>2</td></tr></table><pre>x = 1</pre><p>{t}</p>",
+    "<h1>Title of the story</h1><p>{t}</p><p>{t}{t}</p><h2>{t}</h2><p>{t}<a href='/x'>a source</a> {t}</p><p>{t}</p>",
+    "<header><h1>Title</h1></header><p>{t}</p><p>{t}</p><ul><li>{t}</li><li>{t}</li></ul><blockquote><p>{t}</p></blockquote><p>{t}{t}{t}</p>",
+    "<h1>Title</h1><p>{t}</p><figure><figcaption>{t}</figcaption></figure><table><tr><td>{t}</td><td>{t}</td></tr></table><pre>{t}</pre><p>{t}</p>",
     "{t}<p>{t}</p><div>{t}{t}</div>",
     "<h1>Only a title</h1>",
 )
@@ -29,7 +29,7 @@ _AROUND = (
     "<div class='cookie notice consent'><p>{t}</p><button>OK</button></div>", "<div role='alert' class='notice popup'>{t}</div>",
     "<form><label>Mail</label><button>Send</button></form>", "<form class='newsletter subscribe'><p>{t}</p></form>",
     "<section class='comments' id='comments'><h3>Comments</h3><div class='comment reply'><p>{t}</p></div><div class='comment'><p>{t} {t}</p></div></section>",
-    "<section id='comments'><p>{t}</p></section>", "<ol class='comment-list'><li><p>{t}</p></li></ol>", "<div class='share social'><a href='/s'>Share</a></div>",
+    "<section id='comments'><p>{t}</p></section>", "<div class='comments'><p>{t}</p><div>{t}</div></div>", "<ol class='comment-list'><li><p>{t}</p></li></ol>", "<div class='share social'><a href='/s'>Share</a></div>",
     "<div class='breadcrumb pagination'><a href='/'>Home</a> <a href='/2'>Next</a></div>",
     "<footer>All rights reserved. {t}</footer>", f"<footer class='site-footer'><p>Imprint</p>{_LINKS}</footer>", "<div class='footer copyright'>{t}</div>",
 )
