@@ -1,4 +1,9 @@
-"""Removal of long passages that an earlier document already has."""
+"""Removal of long passages that an earlier document already has.
+
+Texts are cut where their content says so, which brings equal passages of
+different documents together. Where they differ only in part, a run-length
+Burrows-Wheeler index over them tells how far each matches earlier ones.
+"""
 
 from __future__ import annotations
 
@@ -9,15 +14,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from martworks.llm.ngram_join import mixed
+from martworks.llm.run_index import RunIndex, joined
 from martworks.llm.scratch import written
 
 #: Passages of so many bytes count as repeated.
 LENGTH = 50
 #: Of the strings of this length within a passage, the one with the least hash is its anchor.
-ANCHOR = 25
+ANCHOR = LENGTH // 2
+#: Passages with one anchor that follow each other form a span of at most so many.
+SPAN = LENGTH - ANCHOR + 1
+#: An index holds about so many spans.
+INDEXED = 20_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -33,86 +42,147 @@ def string_hashes(text: np.ndarray, length: int) -> np.ndarray:
     return joined if length % 2 == 0 else mixed(joined * _BASE + text[length - 1 :])
 
 
-def passages(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of the passage that starts at each byte, and that of its anchor.
+def spans(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The passages of a text in spans: first start, number, common anchor and a hash of all their bytes.
 
     Equal passages have equal anchors wherever they stand, so a passage can
-    only repeat where its anchor does.
+    only repeat in spans with its anchor.
     """
     raw = np.frombuffer(text, np.uint8)
-    least, width = string_hashes(raw, ANCHOR), 1
-    while width < LENGTH - ANCHOR + 1:
-        step = min(width, LENGTH - ANCHOR + 1 - width)
+    if len(raw) < LENGTH:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    strings = string_hashes(raw, ANCHOR)
+    least, width = strings, 1
+    while width < SPAN:
+        step = min(width, SPAN - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    return string_hashes(raw, LENGTH), least
-
-
-def without_repeats(text: bytes, starts: np.ndarray) -> tuple[int, int, bytes]:
-    """Bytes removed, runs removed and what remains when the passages at ``starts`` go."""
+    begins = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+    sizes = np.diff(np.append(begins, len(least)))
+    parts = -(-sizes // SPAN)
+    nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    starts = np.repeat(begins, parts) + SPAN * nth
+    counts = np.minimum(np.repeat(sizes, parts) - SPAN * nth, SPAN)
+    content = mixed(strings[starts] * _BASE + strings[starts + ANCHOR])
+    content = mixed(content * _BASE + strings[starts + counts - 1 + LENGTH - ANCHOR]) + counts.astype(np.uint64)
+    return starts, counts, least[starts], content
+
+
+def without_repeats(text: bytes, starts: np.ndarray, counts: np.ndarray) -> tuple[int, int, bytes]:
+    """Bytes removed, runs removed and what remains when the ``counts`` passages from ``starts`` on go."""
     change = np.zeros(len(text) + 1, np.int64)
     np.add.at(change, starts, 1)
-    np.add.at(change, starts + LENGTH, -1)
+    np.add.at(change, starts + counts - 1 + LENGTH, -1)
     gone = np.cumsum(change[:-1]) > 0
     runs = int(gone[:1].sum()) + int((gone[1:] & ~gone[:-1]).sum())
     return int(gone.sum()), runs, np.frombuffer(text, np.uint8)[~gone].tobytes()
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [spans(t.as_py()) for t in batch.column("text")]
+        if found:
+            starts, counts, anchors, contents = (np.concatenate(part) for part in zip(*found, strict=True))
+            docs = np.repeat(batch.column("doc").to_numpy(), [len(f[0]) for f in found])
+            columns = [docs, starts.astype(np.int32), counts.astype(np.int32), anchors.view(np.int64), contents.view(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc", "start", "count", "anchor", "content"])
+
+
+def _quote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for doc, text, places in zip(batch.column("doc"), batch.column("text"), batch.column("places"), strict=True):
+            raw, flat = text.as_py(), places.values
+            ends = zip(flat.field("start").to_pylist(), flat.field("count").to_pylist(), strict=True)
+            quoted = pa.array([raw[a : a + n - 1 + LENGTH] for a, n in ends], pa.binary())
+            columns = [pa.array([doc.as_py()] * len(flat), pa.int64()), quoted, *(flat.field(c) for c in ("start", "shard", "split"))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc", "bytes", "start", "shard", "split"])
+
+
+def _match(shard: pa.Table) -> pa.Table:
+    """Passages of one index that a smaller document has; of split anchors also the others, with their hash."""
+    docs, begins = shard["doc"].to_numpy(), shard["start"].to_numpy()
+    quoted = shard["bytes"].to_pylist()
+    lengths = np.array([len(q) for q in quoted], np.int64)
+    text, starts = joined(np.frombuffer(b"".join(quoted), np.uint8), lengths)
+    owners = RunIndex(text, np.repeat(docs, lengths + 1), LENGTH).first_owner(text, starts, lengths, SPAN)
+    inside = np.arange(SPAN) < (lengths - LENGTH + 1)[:, None]
+    earlier = inside & (owners < docs[:, None])
+    edges = np.diff(np.pad(earlier, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+    (row, first), (_, end) = np.nonzero(edges == 1), np.nonzero(edges == -1)
+    found = [(docs[row], begins[row] + first, end - first, np.zeros(len(row), np.int64), np.ones(len(row), bool))]
+    for i in np.flatnonzero(shard["split"].to_numpy()):
+        at = np.flatnonzero(inside[i] & ~earlier[i])
+        hashes = string_hashes(np.frombuffer(quoted[i], np.uint8), LENGTH)[at].view(np.int64)
+        found.append((np.repeat(docs[i], len(at)), begins[i] + at, np.ones(len(at), np.int64), hashes, np.zeros(len(at), bool)))
+    columns = [np.concatenate(part) for part in zip(*found, strict=True)]
+    kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.bool_())
+    return pa.table([pa.array(c, k, safe=False) for c, k in zip(columns, kinds, strict=True)], ["doc", "start", "count", "hash", "repeated"])
+
+
+def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for text, places in zip(batch.column("text"), batch.column("places"), strict=True):
+            raw = text.as_py()
+            if places.is_valid:
+                starts, counts = (places.values.field(c).to_numpy().astype(np.int64) for c in ("start", "count"))
+            else:
+                starts, counts = np.zeros(1, np.int64), np.array([len(raw) - LENGTH + 1])
+                starts, counts = starts[counts > 0], counts[counts > 0]
+            removed, runs, kept = without_repeats(raw, starts, counts)
+            rows.append((len(raw), removed, runs, kept, hashlib.sha256(kept).hexdigest()))
+        columns = list(zip(*rows, strict=True)) if rows else [()] * 5
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
+            names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"],
+        )
+
+
+def remove_repeats(docs: DataFrame, indexed: int = INDEXED) -> DataFrame:
     """Every document (``doc_id``, ``text``) without the passages that start in one with a smaller id.
 
-    Texts are compared as UTF-8 bytes. Anchors that occur in several
-    documents are found first; only passages with such an anchor are then
-    compared, by hash, and each goes where a smaller document has it.
+    Texts are compared as UTF-8 bytes. A copy of a whole smaller document
+    goes at once. The others are cut into spans of passages with a common
+    anchor. A span that a smaller document has too goes as a whole. Where an
+    anchor has several different spans, indexes over about ``indexed`` of
+    them match their passages; an anchor with more spans than that is split
+    over several indexes, and what each leaves is compared by hash.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of
     removed bytes), ``kept`` (the remaining bytes) and ``kept_sha256``, one
     row per input row. Null texts count as empty; texts shorter than a
-    passage stay whole; rows that repeat an id don't repeat each other.
+    passage stay whole. Ids must be unique, though a row may be repeated as
+    a whole; such rows don't repeat each other.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.unique(passages(t.as_py())[1]).view(np.int64) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], names=["doc", "anchors"])
-
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            starts, hashes = [], []
-            for text, shared in zip(batch.column("text"), batch.column("shared"), strict=True):
-                found, anchor = passages(text.as_py())
-                at = np.flatnonzero(np.isin(anchor.view(np.int64), shared.values.to_numpy()))
-                starts.append(at.astype(np.int32))
-                hashes.append(found[at].view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(starts, pa.list_(pa.int32())), pa.array(hashes, pa.list_(pa.int64()))],
-                names=["doc", "starts", "hashes"],
-            )
-
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text, starts in zip(batch.column("text"), batch.column("starts"), strict=True):
-                at = np.array(starts.as_py() or [], np.int64)
-                removed, runs, kept = without_repeats(text.as_py(), at)
-                rows.append((len(text.as_py()), removed, runs, kept, hashlib.sha256(kept).hexdigest()))
-            columns = list(zip(*rows, strict=True)) if rows else [()] * 5
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
-                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"],
-            )
-
-    by_anchor, by_passage = Window.partitionBy("anchor"), Window.partitionBy("hash")
-    held = docs.mapInArrow(anchors, "doc long, anchors array<long>").select("doc", F.explode("anchors").alias("anchor"))
-    several = held.withColumns({"low": F.min("doc").over(by_anchor), "high": F.max("doc").over(by_anchor)}).where("low < high")
-    shared = written(several.groupBy("doc").agg(F.collect_set("anchor").alias("shared")))
-    found = docs.join(shared, docs["doc_id"] == shared["doc"]).select("doc_id", "text", "shared")
-    found = found.mapInArrow(candidates, "doc long, starts array<int>, hashes array<long>")
-    found = found.select("doc", F.explode(F.arrays_zip("starts", "hashes")).alias("at")).select("doc", "at.starts", F.col("at.hashes").alias("hash"))
-    repeated = found.withColumn("first", F.min("doc").over(by_passage)).where("first < doc")
-    repeated = written(repeated.groupBy("doc").agg(F.collect_list("starts").alias("starts")))
-    return docs.join(repeated, docs["doc_id"] == repeated["doc"], "left").select("doc_id", "text", "starts").mapInArrow(
-        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    long = texts.where(F.octet_length("text") >= LENGTH)
+    leads = written(long.groupBy(F.sha2("text", 256)).agg(F.min("doc").alias("doc")).select("doc").distinct())
+    long = long.join(leads, "doc", "left_semi")
+
+    cut = long.mapInArrow(_cut, "doc long, start int, count int, anchor long, content long")
+    shared = cut.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("anchor")
+    held = written(cut.join(shared, "anchor"))
+    contents = written(held.groupBy("anchor", "content").agg(F.min("doc").alias("first")))
+    anchors = contents.groupBy("anchor").agg(F.count("*").alias("contents"))
+    held = held.join(contents.join(anchors, "anchor"), ["anchor", "content"]).where("doc > first or contents > 1")
+    held = written(held.select("doc", "start", "count", "anchor", "contents", (F.col("doc") > F.col("first")).alias("repeated")))
+
+    partly = held.where("not repeated")
+    shards = partly.count() // indexed + 1
+    parts = F.floor(F.col("contents") / indexed) + 1
+    shard = F.pmod(F.xxhash64("anchor", F.pmod(F.xxhash64("doc"), parts)), F.lit(shards)).alias("shard")
+    places = partly.groupBy("doc").agg(F.collect_list(F.struct("start", "count", shard, (parts > 1).alias("split"))).alias("places"))
+    quoted = long.join(places, "doc").mapInArrow(_quote, "doc long, bytes binary, start int, shard long, split boolean")
+    matched = written(quoted.groupBy("shard").applyInArrow(_match, "doc long, start int, count int, hash long, repeated boolean"))
+    left = matched.where("not repeated")
+    firsts = left.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    late = left.join(firsts, "hash").where("doc > first")
+
+    place = F.struct("start", "count").alias("place")
+    gone = held.where("repeated").select("doc", place).union(matched.where("repeated").select("doc", place)).union(late.select("doc", place))
+    gone = gone.union(leads.select("doc", F.lit(None).cast("struct<start:int,count:int>")))
+    gone = gone.groupBy("doc").agg(F.collect_list("place").alias("places"))
+    return texts.join(gone, "doc", "left").select("doc", "text", "places").mapInArrow(
+        _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
     )

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from martworks.llm import embedding_links, exact_dedup, language, main_text, mixing, ngram_join, packing, quality, repeats, url_filter
+from martworks.llm import embedding_links, exact_dedup, language, main_text, mixing, ngram_join, packing, quality, repeats, run_index, url_filter
 from martworks.llm.page_layouts import labelled_pages
 
 DOCS = "doc_id long, text string, lang string, source string, kept string, size int"
@@ -96,8 +96,9 @@ def test_words_of_texts_beyond_one_part(monkeypatch):
     assert len(ngram_join.shingles("y" * 5000)) == 1
 
 
-def test_repeats(docs, texts):
-    seen, got = set(), {r["doc_id"]: r for r in repeats.remove_repeats(docs).collect()}
+@pytest.mark.parametrize("indexed", [repeats.INDEXED, 2])
+def test_repeats(docs, texts, indexed):
+    seen, got = set(), {r["doc_id"]: r for r in repeats.remove_repeats(docs, indexed).collect()}
     assert len(got) == len(texts)
     for i in sorted(texts):
         raw = texts[i].encode()
@@ -111,6 +112,27 @@ def test_repeats(docs, texts):
         assert (got[i]["n_removed"], got[i]["n_spans"]) == (gone.sum(), (np.diff(np.concatenate(([0], gone))) == 1).sum())
 
 
+@pytest.mark.parametrize("length", [50, 10])
+@pytest.mark.parametrize("alphabet", ["a", "ab", "abcdefgh"])
+def test_run_index_finds_the_first_owner_of_every_string(length, alphabet):
+    rng = random.Random(length)
+    base = "".join(rng.choices(alphabet, k=200)).encode()
+    passages = [bytearray(base[i : i + rng.randint(50, 75)]) for i in rng.choices(range(120), k=90)]
+    for passage in passages[::2]:
+        passage[rng.randrange(50)] = rng.choice(b"\x00\xffab")
+    lengths = np.array([len(p) for p in passages])
+    text, starts = run_index.joined(np.frombuffer(b"".join(passages), np.uint8), lengths)
+    known, first = 60, {}
+    size = starts[known]
+    index = run_index.RunIndex(text[:size], np.repeat(np.arange(known), lengths[:known] + 1), length)
+    for owner, passage in enumerate(passages[:known]):
+        for i in range(len(passage) - length + 1):
+            first.setdefault(bytes(passage[i : i + length]), owner)
+    found = index.first_owner(text, starts, lengths, 26)
+    for passage, owners in zip(passages, found, strict=True):
+        assert owners.tolist() == [first.get(bytes(passage[i : i + length]), -1) for i in range(26)]
+
+
 def test_mixing(docs):
     assert mixing.source_targets([100, 100, 0, 800], [5, 2, 1, 5], 3) == pytest.approx([300, 200, 0, 500])
     rows = mixing.mixing_plan(docs).collect()
