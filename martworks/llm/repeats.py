@@ -22,7 +22,8 @@ from martworks.llm.scratch import written
 #: Passages of so many bytes count as repeated.
 LENGTH = 50
 #: Of the strings of this length within a passage, the one with the least hash is its anchor.
-ANCHOR = LENGTH // 2
+#: Shorter ones make fewer spans to shuffle, but below 16 bytes unrelated texts share many.
+ANCHOR = 16
 #: Passages with one anchor that follow each other form a span of at most so many.
 SPAN = LENGTH - ANCHOR + 1
 #: An index holds about so many spans.
@@ -63,8 +64,9 @@ def spans(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
     starts = np.repeat(begins, parts) + SPAN * nth
     counts = np.minimum(np.repeat(sizes, parts) - SPAN * nth, SPAN)
-    content = mixed(strings[starts] * _BASE + strings[starts + ANCHOR])
-    content = mixed(content * _BASE + strings[starts + counts - 1 + LENGTH - ANCHOR]) + counts.astype(np.uint64)
+    content, last = counts.astype(np.uint64), starts + counts - 1 + LENGTH - ANCHOR
+    for offset in range(0, SPAN + LENGTH - 1, ANCHOR):
+        content = mixed(content * _BASE + strings[np.minimum(starts + offset, last)])
     return starts, counts, least[starts], content
 
 
