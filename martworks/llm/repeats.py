@@ -28,6 +28,8 @@ ANCHOR = 16
 SPAN = LENGTH - ANCHOR + 1
 #: An index holds about so many spans.
 INDEXED = 20_000
+#: Up to so many shared anchors (8 bytes each) are broadcast; more are joined by a shuffle.
+BROADCAST_ANCHORS = 4_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -126,11 +128,9 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for text, places in zip(batch.column("text"), batch.column("places"), strict=True):
             raw = text.as_py()
+            starts, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
             if places.is_valid:
                 starts, counts = (places.values.field(c).to_numpy().astype(np.int64) for c in ("start", "count"))
-            else:
-                starts, counts = np.zeros(1, np.int64), np.array([len(raw) - LENGTH + 1])
-                starts, counts = starts[counts > 0], counts[counts > 0]
             removed, runs, kept = without_repeats(raw, starts, counts)
             rows.append((len(raw), removed, runs, kept, hashlib.sha256(kept).hexdigest()))
         columns = list(zip(*rows, strict=True)) if rows else [()] * 5
@@ -144,8 +144,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeats(docs: DataFrame, indexed: int = INDEXED) -> DataFrame:
     """Every document (``doc_id``, ``text``) without the passages that start in one with a smaller id.
 
-    Texts are compared as UTF-8 bytes. A copy of a whole smaller document
-    goes at once. The others are cut into spans of passages with a common
+    Texts are compared as UTF-8 bytes, cut into spans of passages with a common
     anchor. A span that a smaller document has too goes as a whole. Where an
     anchor has several different spans, indexes over about ``indexed`` of
     them match their passages; an anchor with more spans than that is split
@@ -158,12 +157,11 @@ def remove_repeats(docs: DataFrame, indexed: int = INDEXED) -> DataFrame:
     a whole; such rows don't repeat each other.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    long = texts.where(F.octet_length("text") >= LENGTH)
-    leads = written(long.groupBy(F.sha2("text", 256)).agg(F.min("doc").alias("doc")).select("doc").distinct())
-    long = long.join(leads, "doc", "left_semi")
-
-    cut = long.mapInArrow(_cut, "doc long, start int, count int, anchor long, content long")
-    shared = cut.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("anchor")
+    cut = texts.mapInArrow(_cut, "doc long, start int, count int, anchor long, content long")
+    holders = cut.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
+    shared = written(holders.where("low < high").select("anchor"))
+    if shared.count() <= BROADCAST_ANCHORS:
+        shared = F.broadcast(shared)
     held = written(cut.join(shared, "anchor"))
     contents = written(held.groupBy("anchor", "content").agg(F.min("doc").alias("first")))
     anchors = contents.groupBy("anchor").agg(F.count("*").alias("contents"))
@@ -175,7 +173,7 @@ def remove_repeats(docs: DataFrame, indexed: int = INDEXED) -> DataFrame:
     parts = F.floor(F.col("contents") / indexed) + 1
     shard = F.pmod(F.xxhash64("anchor", F.pmod(F.xxhash64("doc"), parts)), F.lit(shards)).alias("shard")
     places = partly.groupBy("doc").agg(F.collect_list(F.struct("start", "count", shard, (parts > 1).alias("split"))).alias("places"))
-    quoted = long.join(places, "doc").mapInArrow(_quote, "doc long, bytes binary, start int, shard long, split boolean")
+    quoted = texts.join(places, "doc").mapInArrow(_quote, "doc long, bytes binary, start int, shard long, split boolean")
     matched = written(quoted.groupBy("shard").applyInArrow(_match, "doc long, start int, count int, hash long, repeated boolean"))
     left = matched.where("not repeated")
     firsts = left.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
@@ -183,7 +181,6 @@ def remove_repeats(docs: DataFrame, indexed: int = INDEXED) -> DataFrame:
 
     place = F.struct("start", "count").alias("place")
     gone = held.where("repeated").select("doc", place).union(matched.where("repeated").select("doc", place)).union(late.select("doc", place))
-    gone = gone.union(leads.select("doc", F.lit(None).cast("struct<start:int,count:int>")))
     gone = gone.groupBy("doc").agg(F.collect_list("place").alias("places"))
     return texts.join(gone, "doc", "left").select("doc", "text", "places").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
