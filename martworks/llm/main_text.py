@@ -23,7 +23,9 @@ INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
 )
 #: A new element of the first kind ends an open one of the second.
-ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "body": ("head",)}
+ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "body": ()}
+#: Elements that can stand in a head; anything else ends it, with or without its end tag.
+IN_HEAD = frozenset(("base", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"))
 SMOOTH = 0.02
 
 
@@ -62,7 +64,16 @@ class _Reader(HTMLParser):
             self.tree.add(at, signs, text, self.tree.label[at])
         self.run, self.linked = [], 0
 
+    def leave_head(self, tag: str = "") -> None:
+        """End an open head if ``tag``, or text for an empty one, can't stand in it."""
+        if tag == "body":
+            self.close_element("head", within=("template",))
+        elif self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.close_element("head")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.hidden:
+            self.leave_head(tag)
         if tag in VOID:
             self.run.append(" ")
             if tag == "hr":
@@ -104,6 +115,8 @@ class _Reader(HTMLParser):
             self.close_element(tag)
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and data.strip():
+            self.leave_head()
         if not self.hidden:
             self.run.append(data)
             self.linked += len(data) if self.links else 0

@@ -210,6 +210,18 @@ def test_main_text():
     assert [main_text.main_text(h, model) for h in (None, "", "<p", "<!-- x")] == [""] * 4
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<body><img src=a>", "<noscript><link href=a></noscript><body>", "<template><p>no</p></template>"])
+def test_main_text_of_pages_that_leave_out_the_end_of_the_head(start):
+    model = main_text.learn_main_text(labelled_pages())
+    page = f"<!doctype html><html><head><meta charset=utf-8><title>x</title><style>p {{}}</style>{start}<article><h1>Tom</h1><p>First line<p>Second"
+    assert main_text.main_text(page, model) == "Tom\n\nFirst line\n\nSecond"
+
+
+def test_text_and_inline_elements_end_a_head():
+    for start in ("Some text", "<b>Some</b> text", "<br>Some text"):
+        assert [t for t in main_text.page_tree(f"<head><title>x</title>\n{start}").text if t] == ["Some text"]
+
+
 def test_urls(spark):
     names = ["http://casino-%d.example.com/a?x=1", "https://site%d.example.com/en/1", "http://a%d.Example.NET/en/2#t"]
     rows = [(i, names[i % 3] % i) for i in range(90)] + [(900, None), (901, "no address"), (902, "http://x.net")]
