@@ -18,6 +18,8 @@ UNWANTED = ("ads", "adult", "bet", "bets", "bonus", "casino", "cheap", "pills",
 #: At most about so many labelled addresses are used to fit the trees.
 FIT_ROWS = 20_000
 TREES, DEPTH = 12, 3
+#: Up to so many host suffixes their rates are broadcast; more are joined by a shuffle.
+BROADCAST_SUFFIXES = 100_000
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -67,7 +69,7 @@ def filter_urls(pages: DataFrame, labelled: DataFrame, rules: Mapping[str, str]
     ``labelled`` (``url``, ``label``: 1 unwanted, 0 wanted) trains the trees
     on about ``fit_rows`` addresses, drawn by hash. Besides the form of the
     address they see how often labelled addresses with the same last two
-    parts of the host are unwanted.
+    parts of the host are unwanted, counted over all of ``labelled``.
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (the longest that fits,
     or null) and ``verdict`` (``allow`` or ``block``), one row per input row.
@@ -79,25 +81,29 @@ def filter_urls(pages: DataFrame, labelled: DataFrame, rules: Mapping[str, str]
     parts = lambda rows: rows.withColumns(dict(zip(("host", "path"), host_and_path("url"), strict=True)))
     suffix = F.substring_index("host", ".", -2).alias("suffix")
     known = labelled.where("url is not null and label is not null").select("url", F.col("label").cast("double"))
-    drawn = F.pmod(F.xxhash64("url"), F.lit(1 << 30)) / F.lit(float(1 << 30)) < F.lit(float(fit_rows)) / max(1, known.count())
-    sample = parts(written(known.where(drawn)))
-    per_suffix = {r["suffix"]: (r["bad"], r["n"]) for r in sample.groupBy(suffix).agg(F.sum("label").alias("bad"), F.count("*").alias("n")).collect()}
-    bad, n = (sum(x[i] for x in per_suffix.values()) for i in (0, 1))
+    per_suffix = written(parts(known).groupBy(suffix).agg(F.sum("label").alias("bad"), F.count("*").alias("n")))
+    suffixes, bad, n = per_suffix.agg(F.count("*"), F.coalesce(F.sum("bad"), F.lit(0.0)), F.coalesce(F.sum("n"), F.lit(0))).first()
     usual = (bad + 1) / (n + 2)
-    rates = F.create_map(*[F.lit(x) for k, (b, m) in per_suffix.items() for x in (k, (b + 5 * usual) / (m + 5))]) if n else None
+    rates = per_suffix.select("suffix", ((F.col("bad") + 5 * usual) / (F.col("n") + 5)).alias("rate"))
+    if suffixes <= BROADCAST_SUFFIXES:
+        rates = F.broadcast(rates)
+    drawn = F.pmod(F.xxhash64("url"), F.lit(1 << 30)) / F.lit(float(1 << 30)) < F.lit(float(fit_rows)) / max(1, n)
+    sample = parts(written(known.where(drawn)))
+    kinds = {r["label"] > 0 for r in sample.select("label").distinct().collect()}
 
     def featured(rows: DataFrame) -> DataFrame:
         found = lexical_features(F.col("url"), F.col("host"), F.col("path"))
-        found["suffix_rate"] = F.coalesce(rates[F.substring_index("host", ".", -2)], F.lit(usual))
+        found["suffix_rate"] = F.coalesce("rate", F.lit(usual))
+        rows = rows.withColumn("suffix", suffix).join(rates, "suffix", "left")
         rows = rows.withColumns({f"f_{k}": c.cast("double") for k, c in found.items()})
         return VectorAssembler(inputCols=[f"f_{k}" for k in found], outputCol="features").transform(rows)
 
     judged = parts(pages.select("page_id", "url"))
-    if 0 < bad < n:
+    if len(kinds) == 2:
         trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=0).fit(featured(sample).select("features", "label"))
         judged = trees.transform(featured(judged))
     else:
-        judged = judged.withColumn("prediction", F.lit(float(bad > 0)))
+        judged = judged.withColumn("prediction", F.lit(float(True in kinds)))
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     by_rule = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])[F.col("rule")] if rules else F.lit(None)
     return judged.withColumn("rule", rule).select(

@@ -232,3 +232,13 @@ def test_urls(spark):
     assert [got[i]["verdict"] for i in (0, 1, 3, 4)] == ["block", "allow"] * 2
     assert {tuple(got[i])[1:4] for i in (900, 901)} == {("", "", None)} and got[902]["rule"] is None
     assert url_filter.filter_urls(pages, labelled.limit(0)).where("verdict = 'allow'").count() > 0
+
+
+@pytest.mark.parametrize("broadcast", [url_filter.BROADCAST_SUFFIXES, 0])
+def test_urls_are_judged_by_all_labelled_addresses_of_their_suffix(spark, broadcast, monkeypatch):
+    monkeypatch.setattr(url_filter, "BROADCAST_SUFFIXES", broadcast)
+    bad = random.Random(5).choices([0, 1], k=400)
+    rows = [(i, f"http://www.site{i % 400 + 100}.com/{i // 400 + 10}", bad[i % 400]) for i in range(8000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, label int")
+    found = url_filter.filter_urls(pages, pages.select("url", "label"), fit_rows=150).collect()
+    assert {r["page_id"]: r["verdict"] == "block" for r in found} == {i: b == 1 for i, _, b in rows}
