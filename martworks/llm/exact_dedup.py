@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martworks.llm.scratch import ROW, numbered
+
 #: Characters that do not count when texts are compared: blank, tab, line feed, vertical tab, form feed, return.
 IGNORED = " \t\n\x0b\x0c\r"
 SALTS = 32
@@ -15,6 +17,34 @@ def normal_text(text: str | Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), IGNORED, "")
 
 
+def _compared(docs: DataFrame, *others: str) -> DataFrame:
+    """``doc_id``, ``others`` and what the texts of ``docs`` are compared by."""
+    return docs.select(
+        "doc_id",
+        *others,
+        normal_text("text").alias("normal"),
+        F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"),
+    ).withColumns({"text_sha256": F.sha2("normal", 256), "check": F.xxhash64("normal")})
+
+
+def _winners(texts: DataFrame, salts: int, *others: str) -> DataFrame:
+    """The digests, the number of rows and the ``winner`` (``keep_id`` and ``others``) of each distinct text."""
+    winner = F.struct(
+        (-F.col("n_chars")).alias("shorter"), F.isnull("doc_id").alias("no_id"), F.col("doc_id").alias("keep_id"), *others
+    )
+    content = ["text_sha256", "check", "normal"]
+    salted = (
+        texts.withColumn("salt", F.spark_partition_id() % salts)
+        .groupBy(*content, "salt")
+        .agg(F.min(winner).alias("winner"), F.count("*").alias("n"))
+    )
+    return (
+        salted.groupBy(*content)
+        .agg(F.min("winner").alias("winner"), F.sum("n").alias("group_size"))
+        .select("text_sha256", "check", "winner", "group_size")
+    )
+
+
 def exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     """Which document stays for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -26,27 +56,12 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
 
     Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and
     ``text_sha256``, one row per input row. The longest original text stays,
-    then the smallest id. Null and empty texts are one group of equal texts;
+    then the smallest id, null last. Null and empty texts are one group of equal texts;
     rows that repeat an id are kept or dropped alike; an empty table gives an
     empty result; other columns are ignored.
     """
-    texts = docs.select(
-        F.col("doc_id"),
-        normal_text("text").alias("normal"),
-        F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"),
-    ).withColumns({"text_sha256": F.sha2("normal", 256), "check": F.xxhash64("normal")})
-    winner = F.struct((-F.col("n_chars")).alias("shorter"), F.col("doc_id").alias("keep_id"))
-    content = ["text_sha256", "check", "normal"]
-    salted = (
-        texts.withColumn("salt", F.spark_partition_id() % salts)
-        .groupBy(*content, "salt")
-        .agg(F.min(winner).alias("winner"), F.count("*").alias("n"))
-    )
-    groups = (
-        salted.groupBy(*content)
-        .agg(F.min("winner").alias("winner"), F.sum("n").alias("group_size"))
-        .select("text_sha256", "check", F.col("winner.keep_id").alias("keep_id"), "group_size")
-    )
+    texts = _compared(docs)
+    groups = _winners(texts, salts).select("text_sha256", "check", "winner.keep_id", "group_size")
     return texts.join(groups, ["text_sha256", "check"]).select(
         "doc_id",
         "keep_id",
@@ -57,6 +72,7 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with all its columns, one document for each distinct text."""
-    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+    """``docs`` with all its columns, one row for each distinct text, whether ids are null, repeated or neither."""
+    rows = numbered(docs)
+    kept = _winners(_compared(rows, ROW), SALTS, ROW).select(f"winner.{ROW}")
+    return rows.join(kept, ROW, "left_semi").drop(ROW)

@@ -6,9 +6,13 @@ import secrets
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martworks.session import checkpoint_dir
 
+#: The column with the number of each row of ``numbered``.
+ROW = "_row"
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder name under the session's checkpoint directory.
@@ -34,3 +38,11 @@ def written(df: DataFrame) -> DataFrame:
     path = scratch_folder(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a different number in ``ROW`` for every row, also for equal rows.
+
+    It is written, so that rows keep their numbers however often they are read.
+    """
+    return written(df.withColumn(ROW, F.monotonically_increasing_id()))

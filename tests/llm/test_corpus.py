@@ -89,6 +89,19 @@ def test_ngram_groups(docs, texts):
     assert len(got) == len(texts) and len(set(want.values())) < len(want)
 
 
+def test_one_row_stays_whatever_the_ids(spark):
+    rng = random.Random(6)
+    a, b, c = (sentence(rng, 100) for _ in range(3))
+    rows = [(None, a), (5, a), (5, a), (7, a), (None, b), (None, b), (5, c), (5, c), (None, f"{c} end"), (4, f"{c} End"), (None, ""), (None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    order = lambda found: sorted(map(tuple, found.collect()), key=str)
+    exact = exact_dedup.drop_exact_duplicates(table)
+    assert order(exact) in [sorted([(5, a), (None, b), (5, c), (None, f"{c} end"), (4, f"{c} End"), (None, t)], key=str) for t in ("", None)]
+    for found in (exact, table):
+        near = order(ngram_join.drop_near_duplicates(found))
+        assert near in [sorted([(5, a), (None, b), (4, f"{c} End"), (None, t)], key=str) for t in ("", None)]
+
+
 def test_words_of_texts_beyond_one_part(monkeypatch):
     whole = ngram_join.shingles(LONG)
     monkeypatch.setattr(ngram_join, "PART_BYTES", 1000)
