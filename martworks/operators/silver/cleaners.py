@@ -28,6 +28,19 @@ from martworks.operators.quality import Rule, passed_rows, rejected_rows, tag_fa
 from martworks.schemas import LINEAGE, TableSpec
 
 
+#: A column with what a cleaner deduplicates by, where rows of several cleanings are to be compared.
+ROW_KEY = "row_key"
+
+#: Tables that keep one row per value of a column; the others keep one of each set of equal rows.
+KEY_COLUMNS = {
+    "orders": "order_id",
+    "products": "product_id",
+    "sellers": "seller_id",
+    "reviews": "review_id",
+    "geolocation": "geolocation_zip_code_prefix",
+}
+
+
 def _in_list(column: str, values: Sequence[str]) -> str:
     return f"{column} IN ({', '.join(repr(v) for v in values)})"
 
@@ -144,12 +157,23 @@ def read_tokens(landed: DataFrame, spec: TableSpec) -> DataFrame:
     return landed.selectExpr(*exprs, *others)
 
 
+def with_row_key(landed: DataFrame, spec: TableSpec) -> DataFrame:
+    """``landed`` with a ``ROW_KEY`` that two rows share exactly if the table's cleaner keeps only one of them."""
+    texts = [null_if_token_sql(c) for c in spec.column_names]
+    if spec.name in KEY_COLUMNS:
+        texts = [null_if_token_sql(KEY_COLUMNS[spec.name])]
+    if spec.name == "geolocation":
+        texts = [f"lpad({t}, greatest(length({t}), 5), '0')" for t in texts]
+    named = ", ".join(f"'{i}', {text}" for i, text in enumerate(texts))
+    return landed.withColumn(ROW_KEY, F.expr(f"sha2(to_json(named_struct({named})), 256)"))
+
+
 def _finish(df: DataFrame, spec: TableSpec, typed: dict[str, str]) -> DataFrame:
-    """Project the Silver columns in spec order, applying ``typed`` SQL expressions, plus lineage."""
+    """Project the Silver columns in spec order, applying ``typed`` SQL expressions, plus lineage and row key, if any."""
     exprs = [
         f"CAST({typed.get(name, f'`{name}`')} AS {dtype.simpleString()}) AS `{name}`" for name, dtype in spec.columns
     ]
-    return df.selectExpr(*exprs, *[f"`{c}`" for c in LINEAGE])
+    return df.selectExpr(*exprs, *[f"`{c}`" for c in (*LINEAGE, ROW_KEY) if c in df.columns])
 
 
 def _lower(c: str) -> str:

@@ -26,7 +26,7 @@ from martworks.operators.dedup import dedup_rows as collapse_equal_rows
 from martworks.operators.dedup import keep_first
 from martworks.operators.gold import base as gold_base
 from martworks.operators.silver import RULES, read_tokens
-from martworks.plans import jobs
+from martworks.plans import incremental, jobs
 from martworks.plans.model import Marketplace, RawSilver
 from martworks.schemas import LINEAGE, TABLES
 from martworks.session import lake_root
@@ -433,6 +433,16 @@ def full_refresh(spark, raw_root):
     return jobs.full_refresh(spark, raw_root, ctx.lake, ctx=ctx)
 
 
+def incremental_refresh(spark, raw_root):
+    """Two deliveries of whole files, taken in one after the other; returns what every table then holds."""
+    lake = f"{lake_root(spark)}/incremental/{secrets.token_hex(8)}"
+    delivery = F.pmod(F.xxhash64("source_file_name"), F.lit(2))
+    for turn in range(2):
+        arrived = lambda name, turn=turn: read_raw(spark, raw_root, name).where(delivery == turn)
+        incremental.refresh(spark, arrived, jobs.RunContext.start(lake))
+    return incremental.contents(spark, lake)
+
+
 def ingestion_log(spark, raw_root):
     """The lasting log of two landings into a lake of their own, as read back after the second."""
     lake = f"{lake_root(spark)}/logged/{secrets.token_hex(8)}"
