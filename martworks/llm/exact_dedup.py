@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martworks.llm.scratch import ROW, numbered
+from martworks.llm.scratch import numbered
 
 #: Characters that do not count when texts are compared: blank, tab, line feed, vertical tab, form feed, return.
 IGNORED = " \t\n\x0b\x0c\r"
@@ -73,6 +73,6 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with all its columns, one row for each distinct text, whether ids are null, repeated or neither."""
-    rows = numbered(docs)
-    kept = _winners(_compared(rows, ROW), SALTS, ROW).select(f"winner.{ROW}")
-    return rows.join(kept, ROW, "left_semi").drop(ROW)
+    rows, row = numbered(docs)
+    kept = _winners(_compared(rows, row), SALTS, row).select(f"winner.{row}")
+    return rows.join(kept, row, "left_semi").drop(row)

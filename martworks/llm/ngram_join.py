@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from martworks.llm.components import connected_components
-from martworks.llm.scratch import ROW, numbered, written
+from martworks.llm.scratch import numbered, written
 
 NGRAM = 5
 #: Two documents are alike when 100 times the shared n-grams reach this many times all their n-grams.
@@ -343,15 +343,15 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Rows are compared whether their ids are null, repeated or neither. Of
     rows without words one stays for each id.
     """
-    rows = numbered(docs)
-    groups = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text")).withColumnRenamed("doc_id", ROW)
+    rows, row = numbered(docs)
+    groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text")).withColumnRenamed("doc_id", row)
     wordless = F.col("n_shingles") == 0
-    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", ROW)).alias("first")
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", row)).alias("first")
     kept = (
-        rows.select(ROW, "doc_id")
-        .join(groups, ROW)
+        rows.select(row, "doc_id")
+        .join(groups, row)
         .groupBy(wordless, F.when(wordless, F.col("doc_id")).otherwise(F.col("component_id")))
         .agg(first)
-        .select(f"first.{ROW}")
+        .select(f"first.{row}")
     )
-    return rows.join(kept, ROW, "left_semi").drop(ROW)
+    return rows.join(kept, row, "left_semi").drop(row)

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from martworks.session import checkpoint_dir
 
-#: The column with the number of each row of ``numbered``.
-ROW = "_row"
-
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder name under the session's checkpoint directory.
@@ -40,9 +37,18 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(df: DataFrame) -> DataFrame:
-    """``df`` with a different number in ``ROW`` for every row, also for equal rows.
+def numbered(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` with one more column that holds a different number for every row, also for equal rows, and its name.
 
-    It is written, so that rows keep their numbers however often they are read.
+    Whole ``doc_id``s that are neither null nor repeated are the numbers
+    themselves. Others need a copy of ``df`` in storage, so that rows keep
+    their numbers however often they are read.
     """
-    return written(df.withColumn(ROW, F.monotonically_increasing_id()))
+    name = "row"
+    while name in (c.lower() for c in df.columns):
+        name = f"_{name}"
+    if df.schema["doc_id"].dataType.typeName() in ("integer", "long"):
+        found = df.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1")
+        if found.isEmpty():
+            return df.withColumn(name, F.col("doc_id").cast("long")), name
+    return written(df.withColumn(name, F.monotonically_increasing_id())), name

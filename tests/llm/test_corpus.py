@@ -102,6 +102,18 @@ def test_one_row_stays_whatever_the_ids(spark):
         assert near in [sorted([(5, a), (None, b), (4, f"{c} End"), (None, t)], key=str) for t in ("", None)]
 
 
+def test_columns_keep_their_names(spark):
+    """Columns of documents that look like those that the operators add stay as they are."""
+    text = " ".join(map(str, range(60)))
+    rows = [(1, text, 7, 8, "a"), (2, text, 7, 8, "a"), (None, f"{text} end", 7, 8, "a"), (3, "other", 7, 8, "a")]
+    for some in (rows, rows[:2] + rows[3:]):
+        table = spark.createDataFrame(some, "doc_id long, text string, row int, _row int, component_id string")
+        for drop in (exact_dedup.drop_exact_duplicates, ngram_join.drop_near_duplicates):
+            found = drop(table)
+            assert found.columns == table.columns and {tuple(r)[2:] for r in found.collect()} == {(7, 8, "a")}
+            assert found.where("doc_id in (1, 3)").count() == 2
+
+
 def test_words_of_texts_beyond_one_part(monkeypatch):
     whole = ngram_join.shingles(LONG)
     monkeypatch.setattr(ngram_join, "PART_BYTES", 1000)
