@@ -26,7 +26,7 @@ from martworks.operators.dedup import dedup_rows as collapse_equal_rows
 from martworks.operators.dedup import keep_first
 from martworks.operators.gold import base as gold_base
 from martworks.operators.silver import RULES, read_tokens
-from martworks.plans import incremental, jobs
+from martworks.plans import deliveries, incremental, jobs
 from martworks.plans.model import Marketplace, RawSilver
 from martworks.schemas import LINEAGE, TABLES
 from martworks.session import lake_root
@@ -443,6 +443,24 @@ def incremental_refresh(spark, raw_root):
     return incremental.contents(spark, lake)
 
 
+def csv_landing(spark, raw_root):
+    """Land all delivered CSV files; returns every record as it then stands in Bronze."""
+    lake = f"{lake_root(spark)}/deliveries/{secrets.token_hex(8)}"
+    deliveries.land_files(spark, spark.read.parquet(f"{raw_root}/raw_csv_files.parquet"), jobs.RunContext.start(lake))
+    return deliveries.landed_records(spark, lake)
+
+
+def incremental_landing(spark, raw_root):
+    """Follow a folder in which the delivered CSV files arrive in two parts, with a stop between; returns every file's outcome."""
+    lake = f"{lake_root(spark)}/deliveries/{secrets.token_hex(8)}"
+    delivered = spark.read.parquet(f"{raw_root}/raw_csv_files.parquet")
+    for turn in range(2):
+        part = delivered.where(F.pmod(F.xxhash64("source_file_name"), F.lit(2)) == turn)
+        part.write.mode("append").parquet(f"{lake}/arrivals")
+        deliveries.follow_deliveries(spark, f"{lake}/arrivals", lake).awaitTermination()
+    return deliveries.landed_files(spark, lake)
+
+
 def ingestion_log(spark, raw_root):
     """The lasting log of two landings into a lake of their own, as read back after the second."""
     lake = f"{lake_root(spark)}/logged/{secrets.token_hex(8)}"
