@@ -29,18 +29,22 @@ def _vectors(table: pa.Table) -> np.ndarray:
 
 def _search(anchors: pa.Table, candidates: pa.Table, same_label: bool, k: int) -> pa.Table:
     """What the windows of a block of anchors find in a block of candidates: at most ``k`` each."""
-    rows = []
-    if anchors.num_rows and candidates.num_rows:
-        tree, ids = CoverTree(_vectors(candidates)), candidates["vec_id"].to_numpy()
-        labels = candidates["label"].combine_chunks().dictionary_encode()
-        codes, names = labels.indices.to_numpy(), {name: i for i, name in enumerate(labels.dictionary.to_pylist())}
-        details = anchors.select(["vec_id", "label", "low", "high"]).to_pylist()
-        for query, anchor in zip(_vectors(anchors), details, strict=True):
-            same = codes == names.get(anchor["label"], -1)
-            allowed = same & (ids != anchor["vec_id"]) if same_label else ~same
-            found = tree.best(query, np.array(anchor["low"]), np.array(anchor["high"]), k, ids, allowed)
-            rows += [(anchor["vec_id"], i, other, score) for i, best in enumerate(found) for score, other in best]
-    return pa.table(list(zip(*rows, strict=True)) or [[]] * len(FOUND), schema=FOUND)
+    if not anchors.num_rows or not candidates.num_rows:
+        return FOUND.empty_table()
+    ids, own = candidates["vec_id"].to_numpy(), anchors["vec_id"].to_numpy()
+    labels = pa.chunked_array([*anchors["label"].chunks, *candidates["label"].chunks]).combine_chunks()
+    own_label, label = np.split(labels.dictionary_encode().indices.to_numpy(), [len(own)])
+
+    def allowed(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+        same = own_label[queries, None] == label[points]
+        return same & (own[queries, None] != ids[points]) if same_label else ~same
+
+    # Anchors with fewer positives than others have fewer windows; the rest are closed.
+    limits = [anchors[c].to_pylist() for c in ("low", "high")]
+    most = max(map(len, limits[0]))
+    low, high = (np.array([x + [fill] * (most - len(x)) for x in c]) for c, fill in zip(limits, (np.inf, -np.inf)))
+    query, window, found, scores = CoverTree(_vectors(candidates)).best(_vectors(anchors), low, high, k, ids, allowed)
+    return pa.table([own[query], window.astype(np.int32), found, scores], schema=FOUND)
 
 
 def _best(anchors: DataFrame, candidates: DataFrame, same_label: bool, k: int) -> DataFrame:

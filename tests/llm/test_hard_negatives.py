@@ -13,19 +13,23 @@ from martworks.llm.cover_tree import CoverTree
 @pytest.mark.parametrize("spread", [0, 0.1, 3])
 def test_tree_equals_brute_force(spread, monkeypatch):
     monkeypatch.setattr(cover_tree, "LEAF", 8)
+    monkeypatch.setattr(cover_tree, "TOGETHER", 6)
+    monkeypatch.setattr(cover_tree, "AT_ONCE", 20)
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(12, 9)) * 100
     vectors = np.rint(centres[rng.integers(12, size=700)] + spread * 30 * rng.normal(size=(700, 9)))
-    ids, allowed = rng.permutation(700), rng.random(700) < 0.7
-    tree = CoverTree(vectors)
-    for query in [*vectors[:20], np.zeros(9)]:
-        scores = vectors @ query
-        low = np.array([-np.inf, 0.5 * scores.max(), 0.2 * scores.max(), 1.0])
-        high = np.array([np.inf, 0.95 * scores.max(), 0.3 * scores.max(), 0.0])
-        found = tree.best(query, low, high, 4, ids, allowed)
-        for a, b, got in zip(low, high, found):
-            inside = np.flatnonzero((scores >= a) & (scores <= b) & allowed)
-            assert got == sorted(((scores[i], ids[i]) for i in inside), key=lambda x: (-x[0], x[1]))[:4]
+    ids, marked = rng.permutation(700), rng.random((21, 700)) < 0.7
+    queries = np.vstack([vectors[:20], np.zeros(9)])
+    scores = queries @ vectors.T
+    top = scores.max(1)
+    low = np.column_stack([np.full(21, -np.inf), 0.5 * top, 0.2 * top, np.ones(21)])
+    high = np.column_stack([np.full(21, np.inf), 0.95 * top, 0.3 * top, np.zeros(21)])
+    found = CoverTree(vectors).best(queries, low, high, 4, ids, lambda q, p: marked[np.ix_(q, p)])
+    want = set()
+    for q, w in np.ndindex(low.shape):
+        inside = np.flatnonzero((scores[q] >= low[q, w]) & (scores[q] <= high[q, w]) & marked[q])
+        want |= {(q, w, ids[i], scores[q, i]) for i in sorted(inside, key=lambda i: (-scores[q, i], ids[i]))[:4]}
+    assert set(zip(*found)) == want and len(found[0]) == len(want)
 
 
 def test_tree_leaves_nodes_out():
@@ -33,13 +37,12 @@ def test_tree_leaves_nodes_out():
     vectors = rng.normal(size=(40, 16))[rng.integers(40, size=20_000)] + 0.01 * rng.normal(size=(20_000, 16))
     looked_at = []
 
-    class Seen(np.ndarray):
-        def __getitem__(self, key):
-            looked_at.append(np.size(key))
-            return np.asarray(self)[key]
+    def allowed(queries, points):
+        looked_at.append(len(points))
+        return np.ones((len(queries), len(points)), bool)
 
-    everyone, always = np.arange(len(vectors)), np.array([np.inf])
-    CoverTree(vectors).best(vectors[0], -always, always, 5, everyone, np.ones(len(vectors), bool).view(Seen))
+    always = np.array([[np.inf]])
+    CoverTree(vectors).best(vectors[:1], -always, always, 5, np.arange(len(vectors)), allowed)
     assert 5 <= sum(looked_at) < 4000
 
 
