@@ -17,11 +17,12 @@ import secrets
 from datetime import date
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martworks.operators import quality
-from martworks.operators.analytics import measures, queries, reports
+from martworks.operators.analytics import baskets, late_risk, measures, queries, reports
 from martworks.operators.dedup import dedup_rows as collapse_equal_rows
 from martworks.operators.dedup import keep_first
 from martworks.operators.gold import base as gold_base
@@ -403,6 +404,26 @@ def regional_drilldown(spark, raw_root):
     return reports.regional_drilldown(regional_sales(spark, raw_root))
 
 
+# Analyses --------------------------------------------------------------------
+
+
+def bought_together(spark, raw_root):
+    return baskets.bought_together(_silver(spark, raw_root).table("order_items"))
+
+
+def late_delivery_risk(spark, raw_root):
+    """Learn lateness from deliveries before 2018, score newer orders; the model and its quality go to the lake."""
+    ctx, cutoff = jobs.RunContext.start(lake_root(spark)), date(2018, 1, 1)
+    features = late_risk.order_features(_silver(spark, raw_root), cutoff)
+    version = sinks.publish(features, ctx.lake, "features", "late_delivery_risk", ctx.run_id)
+    features = spark.read.schema(features.schema).parquet(version.path)
+    saved = sinks.table_path(ctx.lake, "models", "late_delivery_risk", ctx.run_id)
+    late_risk.learn_late_risk(features).save(saved)
+    scored = late_risk.score_late_risk(PipelineModel.load(saved), features, cutoff)
+    sinks.publish(late_risk.quality(scored), ctx.lake, "report", "late_delivery_risk", ctx.run_id)
+    return scored.drop("late")
+
+
 # Layer jobs ------------------------------------------------------------------
 
 
