@@ -9,9 +9,11 @@ from martworks.functions.buckets import (
 )
 from martworks.functions.dates import elapsed_days, purchase_date_parts
 from martworks.functions.money import (
+    by_cents,
     cents,
     exact_avg,
     money_avg,
+    money_grand_total,
     money_sum,
     pct,
     ratio,
@@ -35,12 +37,14 @@ __all__ = [
     "NULL_TOKENS",
     "WHITESPACE",
     "bucket_position",
+    "by_cents",
     "cents",
     "delay_bucket",
     "elapsed_days",
     "exact_avg",
     "installment_bucket",
     "money_avg",
+    "money_grand_total",
     "money_sum",
     "null_if_token",
     "pad_zip",

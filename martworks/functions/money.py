@@ -9,7 +9,9 @@ is lost. Means of money divide the sum by the count once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
@@ -22,11 +24,16 @@ def cents(c: Column) -> Column:
     return F.round(c * 100).try_cast("bigint")
 
 
-def _total(c: Column) -> Column:
+def by_cents(c: Column) -> Column:
+    """What money amounts are compared by: whole cents, as a double, so that absurd amounts keep their order."""
+    return F.round(c * 100)
+
+
+def _total(c: Column, add: Callable[[Column], Column] = F.sum) -> Column:
     """Exact sum of the whole cents plus the sum of what they leave over; null when every value is null."""
     whole = F.when(F.abs(c) < LARGEST_IN_CENTS, cents(c)).otherwise(F.lit(0))
     left_over = c - whole / F.lit(100.0)
-    return F.sum(whole.cast("decimal(18,0)")).cast("double") / F.lit(100.0) + F.sum(left_over)
+    return add(whole.cast("decimal(18,0)")).cast("double") / F.lit(100.0) + add(left_over)
 
 
 def money_sum(c: Column) -> Column:
@@ -34,6 +41,11 @@ def money_sum(c: Column) -> Column:
     return F.coalesce(_total(c), F.lit(0.0))
 
 
+def money_grand_total(c: Column) -> Column:
+    """``money_sum`` over all rows of a small result, beside each of them."""
+    return F.coalesce(_total(c, lambda x: F.sum(x).over(Window.partitionBy())), F.lit(0.0))
+
+
 def money_avg(c: Column) -> Column:
     """Mean of a money column; nulls skipped, null when every value is null."""
     return F.try_divide(_total(c), F.count(c))
@@ -51,10 +63,10 @@ def round_half_even(c: Column, places: int = 2) -> Column:
 
 
 def round_half_away(c: Column, places: int = 2) -> Column:
-    """Round to ``places`` decimals, ties away from zero (report queries)."""
+    """Round to ``places`` decimals, ties away from zero (report queries). Amounts too large for cents stay as they are."""
     scale = float(10**places)
     up = F.floor(F.abs(c) * F.lit(scale) + F.lit(0.5))
-    return F.when(c < 0, -up).otherwise(up) / F.lit(scale)
+    return F.when(F.abs(c) >= LARGEST_IN_CENTS, c).otherwise(F.when(c < 0, -up).otherwise(up) / F.lit(scale))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -20,6 +20,10 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 
+# Integers are read as decimals, since a double holds only those up to 2 ** 53.
+EXACT = "decimal(38,18)"
+
+
 def parse_double(c: Column) -> Column:
     """Text to double; null unless the trimmed text is a plain finite number."""
     t = strip(c)
@@ -29,8 +33,9 @@ def parse_double(c: Column) -> Column:
 
 def parse_integer(c: Column) -> Column:
     """Text to bigint; '2.0' is 2, fractional or out-of-range values are null."""
-    d = parse_double(c)
-    return F.when(F.rint(d) == d, d.try_cast("bigint"))
+    t = strip(c)
+    d = F.when(t.rlike(NUMBER_PATTERN), t.try_cast(EXACT))
+    return F.when(F.floor(d) == d, d.try_cast("bigint"))
 
 
 def parse_timestamp(c: Column) -> Column:
@@ -63,16 +68,12 @@ def parse_columns(
     parsed = {}
     for c in numbers:
         t = strip_sql(f"`{c}`")
-        parsed[c] = F.expr(f"CASE WHEN {t} RLIKE '{number_re}' THEN try_cast({t} AS DOUBLE) END")
+        number = "DOUBLE" if c in doubles else EXACT
+        parsed[c] = F.expr(f"CASE WHEN {t} RLIKE '{number_re}' THEN try_cast({t} AS {number}) END")
     for c in timestamps:
         t = strip_sql(f"`{c}`")
         parsed[c] = F.expr(f"CASE WHEN {t} RLIKE '{stamp_re}' THEN try_cast({t} AS TIMESTAMP_NTZ) END")
     df = df.withColumns(parsed)
     checked = {c: F.expr(f"CASE WHEN abs(`{c}`) != double('inf') THEN `{c}` END") for c in doubles}
-    checked.update(
-        {
-            c: F.expr(f"CASE WHEN abs(`{c}`) != double('inf') AND rint(`{c}`) = `{c}` THEN try_cast(`{c}` AS BIGINT) END")
-            for c in integers
-        }
-    )
+    checked.update({c: F.expr(f"CASE WHEN floor(`{c}`) = `{c}` THEN try_cast(`{c}` AS BIGINT) END") for c in integers})
     return df.withColumns(checked)

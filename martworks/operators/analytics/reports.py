@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martworks.functions import DELAY_LABELS, cents, money_sum, ratio
+from martworks.functions import DELAY_LABELS, by_cents, money_grand_total, money_sum, ratio
 from martworks.operators.ranking import dense_rank_desc
 from martworks.schemas import PAYMENT_TYPES
 
@@ -23,7 +23,7 @@ def _rank_by_cents(totals: DataFrame, member: str, total: str) -> DataFrame:
     """Dense rank of members by a money total compared in whole cents (bounded member count)."""
     order = Window.orderBy(F.desc("_cents"))
     return (
-        totals.withColumn("_cents", cents(F.col(total)))
+        totals.withColumn("_cents", by_cents(F.col(total)))
         .withColumn("revenue_rank", F.dense_rank().over(order).cast("bigint"))
         .select(member, total, "revenue_rank")
     )
@@ -45,7 +45,7 @@ def revenue_rank_by_category(product_performance: DataFrame) -> DataFrame:
 
 def revenue_rank_by_seller(seller_performance: DataFrame) -> DataFrame:
     totals = seller_performance.groupBy("seller_id").agg(money_sum(F.col("product_revenue")).alias("product_revenue"))
-    ranked = dense_rank_desc(totals.withColumn("_cents", cents(F.col("product_revenue"))), "_cents", "revenue_rank")
+    ranked = dense_rank_desc(totals.withColumn("_cents", by_cents(F.col("product_revenue"))), "_cents", "revenue_rank")
     return ranked.select("seller_id", "product_revenue", "revenue_rank")
 
 
@@ -140,8 +140,7 @@ def _share_of_total(grouped: DataFrame, value: str) -> Column:
     payment type), summed in whole cents, so it equals the total over the mart
     without reading the mart a second time.
     """
-    grand = F.sum(cents(F.col(value))).over(Window.partitionBy()) / F.lit(100.0)
-    return ratio(F.col(value), grand)
+    return ratio(F.col(value), money_grand_total(F.col(value)))
 
 
 def category_share(product_performance: DataFrame) -> DataFrame:

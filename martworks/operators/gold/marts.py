@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions import delay_bucket, exact_avg, installment_bucket, money_avg, money_sum, pct, round_half_even
+from martworks.functions.buckets import DELAY_LABELS, bucket_position
 
 
 def _order_measures() -> list[Column]:
@@ -204,6 +205,13 @@ def regional_sales(orders: DataFrame) -> DataFrame:
     )
 
 
+def in_report_order(name: str, mart: DataFrame) -> DataFrame:
+    """A mart in the order in which it is written: delays by state, then from early to late; the others in any order."""
+    if name != "delivery_delay_analysis":
+        return mart
+    return mart.orderBy("customer_state", bucket_position(F.col("delay_status"), DELAY_LABELS))
+
+
 # Mart builders by name. The payment and review marts also take the order grain.
 MARTS = {
     "daily_sales": daily_sales,

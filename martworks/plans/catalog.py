@@ -432,8 +432,8 @@ def _run(spark: SparkSession) -> jobs.RunContext:
 
 
 def bronze_ingest(spark, raw_root):
-    """Land the raw tables and return this run's rows of the ingestion log."""
-    return jobs.bronze_ingest(spark, raw_root, _run(spark))
+    """Land the raw tables beside the batches of earlier runs and return this run's rows of the ingestion log."""
+    return jobs.bronze_ingest(spark, raw_root, jobs.RunContext.start(lake_root(spark)))
 
 
 def silver_build(spark, raw_root):

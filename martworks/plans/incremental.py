@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.operators.gold import base as gold_base
-from martworks.operators.gold.marts import MARTS
+from martworks.operators.gold.marts import MARTS, in_report_order
 from martworks.operators.quality import clock_literal
 from martworks.operators.silver.cleaners import CLEANERS, ROW_KEY, with_row_key
 from martworks.plans import jobs
@@ -186,9 +186,9 @@ def _rebuild_gold(lake: _Lake, changes: dict[str, DataFrame]) -> None:
             table, keys = MART_GROUPS[name]
             touched = groups[table].select(*keys).distinct()
             fresh = MARTS[name](_matching(base[table], touched, "left_semi"))
-            lake.write(_matching(mart, touched, "left_anti").unionByName(fresh), "gold", name)
+            lake.write(in_report_order(name, _matching(mart, touched, "left_anti").unionByName(fresh)), "gold", name)
         else:
-            lake.write(model.mart(name), "gold", name)
+            lake.write(in_report_order(name, model.mart(name)), "gold", name)
 
     jobs.each(lake.ctx, MARTS, build)
 

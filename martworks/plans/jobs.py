@@ -26,7 +26,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from martworks.operators.gold.marts import MARTS
+from martworks.operators.gold.marts import MARTS, in_report_order
 from martworks.operators.quality import RULE_REPORT_SCHEMA, clock_literal, rule_report
 from martworks.operators.silver import RULES
 from martworks.plans.model import Marketplace, RawSilver, StoredSilver
@@ -261,7 +261,7 @@ def gold_build(spark: SparkSession, ctx: RunContext, fail_at_end: bool = True) -
 
     def build(name: str):
         try:
-            version = sinks.write_version(model.mart(name), ctx.lake, "gold", name, ctx.run_id)
+            version = sinks.write_version(in_report_order(name, model.mart(name)), ctx.lake, "gold", name, ctx.run_id)
             return (name, version.rows, SUCCESS, None, ctx.clock), version
         except Exception as exc:
             return (name, 0, FAILED, _error(exc), ctx.clock), None
