@@ -148,3 +148,28 @@ def test_missing_optional_columns_read_as_null(spark):
     )
     tagged = CLEANERS["products"].tagged(df).collect()
     assert tagged[0].dq_rule_id == "DQ-PRD-002" and tagged[0].product_width_cm is None
+
+
+def test_customer_rules(spark):
+    rows = [
+        {**CUSTOMER, "customer_id": None},
+        {**CUSTOMER, "customer_id": "c2", "customer_unique_id": "NaN", "customer_state": "XX"},
+        {**CUSTOMER, "customer_id": "c3", "customer_state": "XX"},
+        {**CUSTOMER, "customer_id": "c4", "customer_state": " rj "},
+        {**CUSTOMER, "customer_id": "c5", "customer_state": None},
+    ]
+    clean, rejected = _split(spark, "customers", rows)
+    assert sorted((r.customer_id, r.customer_state) for r in clean) == [("c4", "RJ"), ("c5", None)]
+    assert rejected == ["DQ-CUST-001", "DQ-CUST-002", "DQ-CUST-003"]
+
+
+def test_payment_rules(spark):
+    rows = [
+        {**PAYMENT, "order_id": None, "payment_type": "bitcoin"},
+        {**PAYMENT, "order_id": "a", "payment_value": "-0.01"},
+        {**PAYMENT, "order_id": "b", "payment_type": "bitcoin"},
+        {**PAYMENT, "order_id": "c", "payment_type": " BOLETO ", "payment_value": "0"},
+    ]
+    clean, rejected = _split(spark, "payments", rows)
+    assert [(r.order_id, r.payment_type) for r in clean] == [("c", "boleto")]
+    assert len(rejected) == 3 and rejected[0] == "DQ-PAY-001"
