@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -23,7 +23,7 @@ INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
 )
 #: A new element of the first kind ends an open one of the second.
-ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "body": ()}
+ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
 #: Elements that can stand in a head; anything else ends it, with or without its end tag.
 IN_HEAD = frozenset(("base", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"))
 SMOOTH = 0.02
@@ -50,10 +50,20 @@ class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tree = PageTree()
-        self.open: list[tuple[str, int]] = [("", self.tree.add(-1, ("page",), None, 0))]
+        self.open: list[tuple[str, int]] = []
+        #: Where each kind of element stands in ``open``, and where blocks do.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.blocks: list[int] = []
+        self.begin("", self.tree.add(-1, ("page",), None, 0))
         self.hidden = self.links = self.linked = 0
         self.run: list[str] = []
 
+    def begin(self, tag: str, node: int) -> None:
+        self.places[tag].append(len(self.open))
+        if tag not in INLINE:
+            self.blocks.append(len(self.open))
+        self.open.append((tag, node))
+
     def flush(self) -> None:
         """End the current run of text and hang it below the innermost open block."""
         text = " ".join("".join(self.run).split())
@@ -81,32 +91,39 @@ class _Reader(HTMLParser):
             return
         if tag in INLINE:
             self.links += tag == "a"
-            self.open.append((tag, self.open[-1][1]))
+            self.begin(tag, self.open[-1][1])
+            return
+        found = {k: v or "" for k, v in attrs}
+        if tag in ("html", "body"):  # both are the page itself, which has them whether their tags are written or not
+            if found.get("data-main") == "1":
+                self.tree.label[0] = 1
             return
         if not self.hidden:
             self.flush()
             for ended in ENDS.get(tag, ("p",)):
                 self.close_element(ended, within=("table", "ul", "ol", "dl"))
-        found = {k: v or "" for k, v in attrs}
         names = re.findall(r"[a-z]+", " ".join(found.get(k, "") for k in ("class", "id", "role")).lower())
         above = self.open[-1][1]
         label = int(found["data-main"]) if found.get("data-main") in ("0", "1") else self.tree.label[above]
-        self.open.append((tag, self.tree.add(above, (f"<{tag}>", *dict.fromkeys(names)), None, label)))
+        self.begin(tag, self.tree.add(above, (f"<{tag}>", *dict.fromkeys(names)), None, label))
         self.hidden += tag in HIDDEN
 
     def close_element(self, tag: str, within: tuple[str, ...] = ()) -> None:
         """Close the innermost open ``tag`` and all in it, unless it lies outside an element of ``within``."""
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
-                if tag not in INLINE:
-                    self.flush()
-                for name, _ in self.open[i:]:
-                    self.links -= name == "a"
-                    self.hidden -= name in HIDDEN
-                del self.open[i:]
-                return
-            if self.open[i][0] in within or tag in INLINE and self.open[i][0] not in INLINE:
-                return
+        if not tag or not self.places[tag]:
+            return
+        i = self.places[tag][-1]
+        if any(self.places[w] and self.places[w][-1] > i for w in within) or tag in INLINE and self.blocks[-1] > i:
+            return
+        if tag not in INLINE:
+            self.flush()
+        for name, _ in self.open[i:]:
+            self.places[name].pop()
+            self.links -= name == "a"
+            self.hidden -= name in HIDDEN
+        del self.open[i:]
+        while self.blocks[-1] >= i:
+            self.blocks.pop()
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
@@ -126,7 +143,8 @@ def page_tree(html: str) -> PageTree:
     """The blocks of a page. Open elements end where a browser would end them; broken markup is no error."""
     reader = _Reader()
     reader.feed(html)
-    reader.close()
+    if not reader.rawdata.startswith("<!--"):  # a comment without end reaches to the end of the page
+        reader.close()
     reader.flush()
     return reader.tree
 
@@ -145,7 +163,6 @@ class MainTextModel:
         """The probability of each block to be main text: messages go up the tree, then down."""
         n = len(tree.parent)
         own = [[sum(self.signs.get(s, (0.0, 0.0))[k] for s in signs) for k in (0, 1)] for signs in tree.signs]
-        own[0][1] -= 50.0  # the page as a whole is a frame
         child = [self.child[t is not None] for t in tree.text]
         up = [(0.0, 0.0)] * n
         for i in range(n - 1, 0, -1):

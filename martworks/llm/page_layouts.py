@@ -36,14 +36,15 @@ _AROUND = (
 
 
 def labelled_pages() -> list[str]:
-    """Every kind of article in every kind of frame, with changing surroundings."""
+    """Every kind of article in every kind of frame and straight in the page, with changing surroundings."""
     pages = []
     for i, (main, parts) in enumerate(product(_MAIN, _PARTS)):
         around = [re.sub(r"^<(\w+)", r"<\1 data-main='0'", _AROUND[(i * 5 + k) % len(_AROUND)]) for k in range(8)]
         name = main.split()[0]
         body = f"<{main} data-main='1'>{parts}{around[0]}{around[7]}</{name}>"
-        page = f"{around[1]}{around[2]}<div class='page wrapper'>{body}{around[3]}</div>{around[4]}{around[5]}{around[6]}"
+        framed = f"{around[1]}{around[2]}<div class='page wrapper'>{body}{around[3]}</div>{around[4]}{around[5]}{around[6]}"
+        bare = f"{around[1] * (i % 2)}{parts}{around[4] * (i % 3 > 0)}"
         lengths = cycle(_LENGTHS[i % len(_LENGTHS) :] + _LENGTHS[: i % len(_LENGTHS)])
-        page = re.sub("{t}", lambda _: " ".join(_WORDS[: next(lengths)]), page)
-        pages.append(f"<html><body>{page}</body></html>")
+        for page in (f"<body>{framed}</body>", f"<body data-main='1'>{bare}</body>"):
+            pages.append(re.sub("{t}", lambda _: " ".join(_WORDS[: next(lengths)]), page))
     return pages

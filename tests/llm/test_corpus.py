@@ -169,6 +169,26 @@ def test_mixing(docs):
     assert mixing.mixing_plan(docs.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize("ids", [True, False])
+def test_each_source_comes_near_its_target(spark, ids):
+    rng = random.Random(6)
+    rows = [(i if ids else None, f"{i} " + "word " * int(rng.paretovariate(1.2) * 40 % 1500), f"s{i % 5}") for i in range(400)]
+    docs = spark.createDataFrame([*rows, (900, None, "none"), (901, "", "none")], "doc_id long, text string, source string")
+    plan = mixing.mixing_plan(docs)
+    totals = plan.where("size > 0").groupBy("source_size", "target").agg(F.sum("taken").alias("taken"), F.max("size").alias("most")).collect()
+    assert len(totals) == 5 and all(abs(r["taken"] - r["target"]) <= 1.5 * r["most"] for r in totals)
+    assert plan.where("size = 0").agg(F.sum("taken"), F.count("*")).first()[:] == (0, 2)
+    chosen = [r["copies"] for r in plan.where("target < source_size").collect()]
+    assert {0, 1} == set(chosen)
+
+
+def test_rows_without_ids_are_packed_apart(spark):
+    docs = spark.createDataFrame([(None, f"text number {i}") for i in range(200)], "doc_id long, text string")
+    packs = packing.pack_documents(docs, {8: 8.0, 16: 16.0}, group_pieces=20).collect()
+    assert sum(p["used"] for p in packs) == 600
+    assert packing.pack_documents(docs.limit(0)).isEmpty()
+
+
 def test_packing_holds_every_word_once(docs, texts):
     packs = packing.pack_documents(docs, group_pieces=20).collect()
     found = sorted(x for p in packs for x in zip(p["doc_ids"], p["starts"], p["lengths"], strict=True))
@@ -189,10 +209,11 @@ def test_languages(spark):
     rows = [(i, " ".join(rng.choices(words[k], k=60)), k) for i, k in enumerate(list(letters) * 40)]
     known = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = language.learn_dictionaries(known, F.col("doc_id") % 4 != 0)
-    odd = spark.createDataFrame([(900, None, "aa"), (901, "12 !", "aa"), (902, "", None)], known.schema)
+    odd = spark.createDataFrame([(900, None, "aa"), (901, "12 !", "aa"), (902, "", None), (903, "½ ² Ⅷ", None)], known.schema)
     got = {r["doc_id"]: r for r in language.identify_languages(known.union(odd), found).collect()}
     assert sum(got[i]["lang_pred"] == k for i, _, k in rows if i % 4 == 0) == 30
-    assert {got[i]["lang_pred"] for i in (900, 901, 902)} == {"und"}
+    assert {got[i]["lang_pred"] for i in (900, 901, 902, 903)} == {"und"}
+    assert language.identify_languages(known.limit(0), found).isEmpty()
     assert language.learn_dictionaries(known.limit(0), F.lit(True)) == {}
 
 
@@ -235,6 +256,32 @@ def test_main_text():
     assert [main_text.main_text(h, model) for h in (None, "", "<p", "<!-- x")] == [""] * 4
 
 
+STORY = "Something happened in town today, and many people came to see it for themselves. " * 3
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body><h1>Tom</h1><p>{0}</p><p>{0}</p></body>",
+        "<html><body><nav><a href=/>Home</a></nav><h1>Tom</h1><p>{0}<p>{0}<footer>&copy; us</footer></body></html>",
+        "<h1>Tom</h1><p>{0}</p><div class=ad>Buy</div><p>{0}</p>",
+    ],
+)
+def test_main_text_that_stands_straight_in_the_page(page):
+    model = main_text.learn_main_text(labelled_pages())
+    assert main_text.main_text(page.format(STORY), model) == "\n\n".join(["Tom", STORY.strip(), STORY.strip()])
+    assert main_text.main_text(f"<p>{STORY}</p>", model) == STORY.strip()
+
+
+def test_main_text_of_a_table_of_pages(spark):
+    rows = [(1, "u", f"<article><h1>Tom</h1><p>{STORY}</p></article>"), (2, None, None), (None, "v", ""), (4, "w", "<div>" * 20_000 + STORY)]
+    pages = spark.createDataFrame([*rows, rows[0]], "page_id long, url string, html string")
+    got = main_text.extract_main_text(pages).collect()
+    story = "Tom\n\n" + STORY.strip()
+    assert [tuple(r) for r in got if r["page_id"] != 4] == [(1, "u", story, len(story)), (2, None, "", 0), (None, "v", "", 0), (1, "u", story, len(story))]
+    assert len(got) == 5 and main_text.extract_main_text(pages.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize("start", ["<body>", "", "<body><img src=a>", "<noscript><link href=a></noscript><body>", "<template><p>no</p></template>"])
 def test_main_text_of_pages_that_leave_out_the_end_of_the_head(start):
     model = main_text.learn_main_text(labelled_pages())
