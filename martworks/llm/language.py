@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
@@ -20,7 +19,6 @@ LEVELS = (3, 9)
 #: Share of compressed size by which the best language must beat the next one to be sure, and not to be rejected.
 SURE, NARROW = 0.05, 0.01
 
-_LETTER = re.compile(r"[^\W\d_]")
 #: Digits and ASCII signs say nothing of the language.
 _SIGNS_TO_BLANKS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -67,7 +65,7 @@ def compressors(dictionaries: Mapping[str, bytes], level: int) -> dict[str, zsta
 
 def identify(text: str | None, by_level: Sequence[Mapping[str, zstandard.ZstdCompressor]]) -> tuple[str, float, bool]:
     """The language whose dictionary compresses the whole text best, its margin, and whether the choice is rejected."""
-    if not text or not by_level[0] or not _LETTER.search(text):
+    if not text or not by_level[0] or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0, True
     letters = letters_only(text)
     blocks = [letters[i : i + BLOCK_BYTES] for i in range(0, len(letters), BLOCK_BYTES)]

@@ -80,13 +80,15 @@ def pack_documents(
     gives an empty result.
     """
     longest = max(costs)
-    sized = docs.select(F.col("doc_id").cast("long"), word_count("text").alias("words")).where("words > 0")
+    sized = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("key"), word_count("text").alias("words")).where("words > 0")
     pieces = sized.select(
         "doc_id",
+        "key",
         F.explode(F.sequence(F.lit(0), F.expr(f"(words - 1) div {longest}"))).alias("piece"),
         "words",
     ).select(
         "doc_id",
+        "key",
         (F.col("piece") * longest).alias("start"),
         F.least(F.lit(longest), F.col("words") - F.col("piece") * longest).cast("int").alias("length"),
     )
@@ -114,5 +116,5 @@ def pack_documents(
         )
 
     rest = pieces.where(F.col("length") < longest)
-    packed = rest.groupBy(F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).alias("group")).applyInPandas(pack, PACKS)
+    packed = rest.groupBy(F.pmod(F.xxhash64("key", "start"), F.lit(groups)).alias("group")).applyInPandas(pack, PACKS)
     return full.unionByName(packed)
