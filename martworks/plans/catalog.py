@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martworks.operators import quality
-from martworks.operators.analytics import baskets, late_risk, measures, queries, reports
+from martworks.operators.analytics import baskets, cohorts, late_risk, measures, queries, reports, shipping
+from martworks.operators.analytics.review_words import review_words as words_of_reviews
 from martworks.operators.dedup import dedup_rows as collapse_equal_rows
 from martworks.operators.dedup import keep_first
 from martworks.operators.gold import base as gold_base
@@ -411,6 +412,19 @@ def bought_together(spark, raw_root):
     return baskets.bought_together(_silver(spark, raw_root).table("order_items"))
 
 
+def customer_cohorts(spark, raw_root):
+    return cohorts.customer_cohorts(_lake(spark, raw_root).orders)
+
+
+def shipping_lanes(spark, raw_root):
+    silver = _silver(spark, raw_root)
+    return shipping.shipping_lanes(*map(silver.table, ("order_items", "orders", "customers", "sellers", "geolocation")))
+
+
+def review_words(spark, raw_root):
+    return words_of_reviews(_silver(spark, raw_root).table("reviews"))
+
+
 def late_delivery_risk(spark, raw_root):
     """Learn lateness from deliveries before 2018, score newer orders; the model and its quality go to the lake."""
     ctx, cutoff = jobs.RunContext.start(lake_root(spark)), date(2018, 1, 1)

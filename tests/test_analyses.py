@@ -10,6 +10,9 @@ from pyspark.ml import PipelineModel
 
 from martworks.operators.analytics import late_risk
 from martworks.operators.analytics.baskets import bought_together
+from martworks.operators.analytics.cohorts import customer_cohorts
+from martworks.operators.analytics.review_words import review_words
+from martworks.operators.analytics.shipping import shipping_lanes
 from martworks.plans.model import RawSilver
 from martworks.schemas import TABLES
 from tests.conftest import landed
@@ -25,6 +28,43 @@ def test_bought_together(spark, share):
     ]
 
 
+def test_customer_cohorts(spark):
+    rows = [
+        ("p", "o1", date(2017, 11, 3), 10.0), ("p", "o2", date(2017, 11, 9), 5.5), ("p", "o3", date(2018, 1, 1), 1.0),
+        ("q", "o4", date(2017, 11, 30), 2.0), ("r", "o5", date(2018, 1, 31), None), (None, "o6", date(2017, 1, 1), 9.0),
+    ]
+    orders = spark.createDataFrame(rows, "customer_unique_id string, order_id string, order_purchase_date date, payment_value double")
+    assert sorted(map(tuple, customer_cohorts(orders).collect())) == [
+        ("2017-11", 0, 2, 2, 100.0, 3, 17.5), ("2017-11", 2, 2, 1, 50.0, 1, 1.0), ("2018-01", 0, 1, 1, 100.0, 1, 0.0),
+    ]
+
+
+def test_review_words(spark):
+    rows = [(5, "Ótimo", "ótimo, muito BOM!"), (1, None, "muito-ruim\n2x"), (3, " ", None), (4, None, "e\u0301 bom")]
+    reviews = spark.createDataFrame(rows, "review_score long, review_comment_title string, review_comment_message string")
+    found = {r["word"]: tuple(r)[1:] for r in review_words(reviews).collect()}
+    gap = lambda n, mean: (n, mean, pytest.approx(mean - 10 / 3))
+    assert found == {
+        "ótimo": gap(1, 5.0), "muito": gap(2, 3.0), "bom": gap(2, 4.5), "ruim": gap(1, 1.0), "x": gap(1, 1.0), "e\u0301": gap(1, 4.0),
+    }
+
+
+def test_shipping_lanes(spark):
+    day = lambda n: datetime(2018, 1, n)
+    table = lambda rows, columns: spark.createDataFrame(rows, columns)
+    orders = [("o1", "c1", day(1), day(5), day(9)), ("o2", "c2", day(1), day(11), day(9)), ("o3", "c1", day(1), None, day(9)), ("o4", "c3", day(1), day(2), day(9))]
+    items = [("o1", "s1", 10.0), ("o1", "s1", 20.0), ("o2", "s1", None), ("o3", "s1", 1.0), ("o4", "s1", 1.0), ("o1", "none", 1.0)]
+    found = shipping_lanes(
+        table(items, "order_id string, seller_id string, freight_value double"),
+        table(orders, "order_id string, customer_id string, order_purchase_timestamp timestamp, order_delivered_customer_date timestamp, order_estimated_delivery_date timestamp"),
+        table([("c1", "1", "SP"), ("c2", "2", "SP"), ("c3", "1", None)], "customer_id string, customer_zip_code_prefix string, customer_state string"),
+        table([("s1", "3", "RJ")], "seller_id string, seller_zip_code_prefix string, seller_state string"),
+        table([("1", 0.0, 90.0), ("2", 91.0, 0.0), ("3", 0.0, 0.0)], "geolocation_zip_code_prefix string, geolocation_lat double, geolocation_lng double"),
+    )
+    # A quarter of the equator; the second order's ZIP code has an impossible point.
+    assert [tuple(r) for r in found.collect()] == [("RJ", "SP", 2, 3, 15.0, pytest.approx(6371 * 3.14159265 / 2), 7.0, 50.0)]
+
+
 CUTOFF = date(2018, 1, 1)
 
 
