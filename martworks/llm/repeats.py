@@ -8,7 +8,7 @@ Burrows-Wheeler index over them tells how far each matches earlier ones.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +22,15 @@ from martworks.llm.scratch import written
 #: Passages of so many bytes count as repeated.
 LENGTH = 50
 #: Of the strings of this length within a passage, the one with the least hash is its anchor.
-#: Shorter ones make fewer spans to shuffle, but below 16 bytes unrelated texts share many.
-ANCHOR = 16
+#: Shorter ones make fewer spans to shuffle, but unrelated texts share more of them.
+ANCHOR = 24
 #: Passages with one anchor that follow each other form a span of at most so many.
 SPAN = LENGTH - ANCHOR + 1
 #: An index holds about so many spans.
 INDEXED = 20_000
-#: Up to so many shared anchors (8 bytes each) are broadcast; more are joined by a shuffle.
-BROADCAST_ANCHORS = 4_000_000
+#: The spans of about so many bytes of text are compared at a time.
+BUCKET_BYTES = 16 << 20
+PACKED = ("docs", "starts", "counts", "anchors", "contents")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -82,14 +83,73 @@ def without_repeats(text: bytes, starts: np.ndarray, counts: np.ndarray) -> tupl
     return int(gone.sum()), runs, np.frombuffer(text, np.uint8)[~gone].tobytes()
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [spans(t.as_py()) for t in batch.column("text")]
-        if found:
+def _first_holders(anchors: np.ndarray, contents: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of spans by anchor and content, where each content starts in it, and which spans an earlier document has."""
+    order = np.lexsort((docs, contents, anchors))
+    anchors, contents, docs = anchors[order], contents[order], docs[order]
+    begins = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (contents[1:] != contents[:-1])]))
+    repeated = np.empty(len(order), bool)
+    repeated[order] = docs > np.repeat(docs[begins], np.diff(np.append(begins, len(docs))))
+    return order, begins, repeated
+
+
+def _cut(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Spans by bucket of their anchor, packed into one row for each bucket and batch.
+
+    Of spans that several documents of a batch have, those of the first one
+    are compared with other batches; the others are known to be repeated.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [spans(t.as_py()) for t in batch.column("text")]
             starts, counts, anchors, contents = (np.concatenate(part) for part in zip(*found, strict=True))
+            if not len(starts):
+                continue
             docs = np.repeat(batch.column("doc").to_numpy(), [len(f[0]) for f in found])
-            columns = [docs, starts.astype(np.int32), counts.astype(np.int32), anchors.view(np.int64), contents.view(np.int64)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc", "start", "count", "anchor", "content"])
+            _, _, known = _first_holders(anchors, contents, docs)
+            bucket = (anchors % np.uint64(buckets)).astype(np.int64)
+            order = np.lexsort((known, bucket))
+            cuts = np.flatnonzero(np.diff(bucket[order] * 2 + known[order])) + 1
+            rows = []
+            for part in np.split(order, cuts):
+                columns = [docs[part], starts[part].astype(np.int32), counts[part].astype(np.uint8)]
+                if not known[part[0]]:
+                    columns += [anchors[part], contents[part]]
+                columns = [c.tobytes() for c in columns]
+                rows.append((bucket[part[0]], *columns, *[None] * (5 - len(columns))))
+            kinds = (pa.int64(), *[pa.binary()] * 5)
+            columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, names=["bucket", *PACKED])
+
+    return run
+
+
+def _compare(bucket: pa.Table) -> pa.Table:
+    """The spans of a bucket that an earlier document has, and those that may hold passages of one."""
+    kinds = (np.int64, np.int32, np.uint8, np.uint64, np.uint64)
+
+    def unpacked(rows: pa.Table) -> list[np.ndarray]:
+        return [np.frombuffer(b"".join(rows[c].to_pylist()), kind) for c, kind in zip(PACKED, kinds, strict=True) if rows[c].null_count == 0]
+
+    known = bucket.filter(bucket["anchors"].is_null())
+    docs, starts, counts = unpacked(known)[:3]
+    parts = [(docs, starts, counts, np.zeros(len(docs), np.uint64), np.ones(len(docs), np.int64), np.ones(len(docs), bool))]
+    unsure = bucket.filter(bucket["anchors"].is_valid())
+    if len(unsure):
+        docs, starts, counts, anchors, contents = unpacked(unsure)
+        order, begins, repeated = _first_holders(anchors, contents, docs)
+        groups = np.flatnonzero(np.concatenate([[True], np.diff(anchors[order]) != 0]))
+        sizes = np.diff(np.append(groups, len(order)))
+        n_contents = np.empty(len(order), np.int64)
+        n_contents[order] = np.repeat(np.diff(np.searchsorted(begins, np.append(groups, len(order)))), sizes)
+        shared = np.empty(len(order), bool)
+        shared[order] = np.repeat(np.minimum.reduceat(docs[order], groups) < np.maximum.reduceat(docs[order], groups), sizes)
+        kept = repeated | shared & (n_contents > 1)
+        parts.append(tuple(c[kept] for c in (docs, starts, counts, anchors, n_contents, repeated)))
+    columns = [np.concatenate(c) for c in zip(*parts, strict=True)]
+    types = (np.int64, np.int32, np.int32, np.int64, np.int64, bool)
+    return pa.table([pa.array(c.astype(t)) for c, t in zip(columns, types, strict=True)], ["doc", "start", "count", "anchor", "contents", "repeated"])
 
 
 def _quote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,16 +217,10 @@ def remove_repeats(docs: DataFrame, indexed: int = INDEXED) -> DataFrame:
     a whole; such rows don't repeat each other.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    cut = texts.mapInArrow(_cut, "doc long, start int, count int, anchor long, content long")
-    holders = cut.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
-    shared = written(holders.where("low < high").select("anchor"))
-    if shared.count() <= BROADCAST_ANCHORS:
-        shared = F.broadcast(shared)
-    held = written(cut.join(shared, "anchor"))
-    contents = written(held.groupBy("anchor", "content").agg(F.min("doc").alias("first")))
-    anchors = contents.groupBy("anchor").agg(F.count("*").alias("contents"))
-    held = held.join(contents.join(anchors, "anchor"), ["anchor", "content"]).where("doc > first or contents > 1")
-    held = written(held.select("doc", "start", "count", "anchor", "contents", (F.col("doc") > F.col("first")).alias("repeated")))
+    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    cut = texts.mapInArrow(_cut(size // BUCKET_BYTES + 1), ", ".join(["bucket long", *(f"{c} binary" for c in PACKED)]))
+    compared = "doc long, start int, count int, anchor long, contents long, repeated boolean"
+    held = written(cut.groupBy("bucket").applyInArrow(_compare, compared))
 
     partly = held.where("not repeated")
     shards = partly.count() // indexed + 1

@@ -30,12 +30,12 @@ def _shifted(values: np.ndarray, by: int, left: np.ndarray) -> np.ndarray:
     return np.where(left >= by, np.roll(values, -by), 0)
 
 
-def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of ``keys`` and each one's rank from 1, equal for equal keys."""
-    order = np.argsort(keys, kind="stable")
+def _ranked(keys: np.ndarray) -> np.ndarray:
+    """The rank of each key from 1, equal for equal keys."""
+    order = np.argsort(keys)
     ranks = np.empty(len(keys), np.int64)
     ranks[order] = np.cumsum(np.concatenate([[1], np.diff(keys[order]) != 0]))
-    return order, ranks
+    return ranks
 
 
 class RunIndex:
@@ -50,12 +50,13 @@ class RunIndex:
         keys = np.zeros(len(text), np.int64)
         for i in range(_PACKED):
             keys = keys * 512 + _shifted(text, i, left)
-        (order, ranks), depth = _ranked(keys), _PACKED
+        ranks, depth = _ranked(keys), _PACKED
         while depth <= max(left.max(), length):
             if depth <= length < 2 * depth:
                 alike = ranks * (len(text) + 1) + _shifted(ranks, length - depth, left)
-            order, ranks = _ranked(ranks * (len(text) + 1) + _shifted(ranks, depth, left))
+            ranks = _ranked(ranks * (len(text) + 1) + _shifted(ranks, depth, left))
             depth *= 2
+        order = np.argsort(ranks, kind="stable")
         letters = text[order - 1]
         self.text, self.length = text, length
         self.run_starts = np.flatnonzero(np.concatenate([[True], letters[1:] != letters[:-1]]))

@@ -121,9 +121,9 @@ def test_words_of_texts_beyond_one_part(monkeypatch):
     assert len(ngram_join.shingles("y" * 5000)) == 1
 
 
-@pytest.mark.parametrize(("indexed", "broadcast"), [(repeats.INDEXED, repeats.BROADCAST_ANCHORS), (2, 0)])
-def test_repeats(docs, texts, indexed, broadcast, monkeypatch):
-    monkeypatch.setattr(repeats, "BROADCAST_ANCHORS", broadcast)
+@pytest.mark.parametrize(("indexed", "bucket"), [(repeats.INDEXED, repeats.BUCKET_BYTES), (2, 50_000)])
+def test_repeats(docs, texts, indexed, bucket, monkeypatch):
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", bucket)
     seen, got = set(), {r["doc_id"]: r for r in repeats.remove_repeats(docs, indexed).collect()}
     assert len(got) == len(texts)
     for i in sorted(texts):
