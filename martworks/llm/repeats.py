@@ -30,6 +30,8 @@ SPAN = LENGTH - ANCHOR + 1
 INDEXED = 20_000
 #: The spans of about so many bytes of text are compared at a time.
 BUCKET_BYTES = 16 << 20
+#: Texts are cut in pieces of about so many bytes, which bounds the memory of a task.
+PIECE_BYTES = 4 << 20
 PACKED = ("docs", "starts", "counts", "anchors", "contents")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -93,6 +95,14 @@ def _first_holders(anchors: np.ndarray, contents: np.ndarray, docs: np.ndarray)
     return order, begins, repeated
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``PIECE_BYTES`` of text, or one text that is longer."""
+    for batch in batches:
+        sizes = np.array([len(t.as_buffer()) if t.is_valid else 0 for t in batch.column("text")], np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // PIECE_BYTES)) + 1).tolist(), len(sizes)]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:], strict=False) if b > a)
+
+
 def _cut(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Spans by bucket of their anchor, packed into one row for each bucket and batch.
 
@@ -101,7 +111,7 @@ def _cut(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _pieces(batches):
             found = [spans(t.as_py()) for t in batch.column("text")]
             starts, counts, anchors, contents = (np.concatenate(part) for part in zip(*found, strict=True))
             if not len(starts):
