@@ -152,3 +152,13 @@ def test_bronze_lands_csv_files(spark):
     assert status == {"sellers": ("SUCCESS", 2), "product_category_translation": ("SKIPPED", 0), "orders": ("FAILED", 0)}
     landed = spark.read.parquet(f"{ctx.lake}/bronze/sellers").orderBy("source_line").collect()
     assert [(r.seller_zip_code_prefix, r.seller_city) for r in landed] == [("1037", "sao paulo"), ("01037", "rio\nde janeiro")]
+
+
+def test_lake_tables_are_written_with_zstd(spark):
+    lake = tempfile.mkdtemp(prefix="martworks-lake-")
+    numbers = spark.range(3)
+    published = sinks.publish(numbers, lake, "gold", "numbers", "run")
+    bronze.append_batch(numbers.withColumn("ingestion_date", F.lit("2026-01-01")), lake, "numbers")
+    for path in (published.path, bronze.bronze_path(lake, "numbers")):
+        files = spark.read.parquet(path).inputFiles()
+        assert files and all(".zstd." in file for file in files), path
