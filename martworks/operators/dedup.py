@@ -14,13 +14,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martworks.functions import pack_ids, unpack_ids
+
+
+def _text_ids(df: DataFrame, others: Sequence[str]) -> list[str]:
+    return [c for c, dtype in df.dtypes if dtype == "string" and c.endswith("_id") and c not in others]
+
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """One row per distinct ``keys`` value: the first by ``order_by``. Null keys form one group."""
+    """One row per distinct ``keys`` value: the first by ``order_by``. Null keys form one group.
+
+    The keys stay as they are, so that a later join by them needs no further shuffle; other ids are shuffled packed.
+    """
     window = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
-    return df.withColumn("_first", F.row_number().over(window)).where(F.col("_first") == 1).drop("_first")
+    ids = _text_ids(df, [*keys, *order_by])
+    first = pack_ids(df, *ids).withColumn("_first", F.row_number().over(window)).where(F.col("_first") == 1)
+    return unpack_ids(first.drop("_first"), *ids)
 
 
 def dedup_rows(df: DataFrame, columns: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Collapse rows equal in ``columns`` (nulls equal), keeping the earliest arrival's lineage."""
-    return keep_first(df, columns, order_by)
+    ids = _text_ids(df, order_by)
+    return unpack_ids(keep_first(pack_ids(df, *ids), columns, order_by), *ids)

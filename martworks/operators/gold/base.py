@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martworks.functions import elapsed_days, exact_avg, money_sum, purchase_date_parts
+from martworks.functions import elapsed_days, exact_avg, money_sum, pack_ids, purchase_date_parts, unpack_ids
 
 # Order-grain columns, in output order.
 ORDERS_ENRICHED_COLUMNS = (
@@ -152,11 +152,13 @@ def orders_base(
         F.col("source_line").alias("customer_source_line"),
     )
     joined = (
-        o.join(payments_by_order(payments), "order_id", "left")
+        pack_ids(o, "customer_id")
+        .join(payments_by_order(payments), "order_id", "left")
         .join(items_by_order(items), "order_id", "left")
         .join(reviews_by_order(reviews), "order_id", "left")
-        .join(c, "customer_id", "left")
     )
+    joined = pack_ids(joined, "order_id").join(pack_ids(c, "customer_id", "customer_unique_id"), "customer_id", "left")
+    joined = unpack_ids(joined, "order_id", "customer_id", "customer_unique_id")
     zero_when_missing = {
         "payment_value": 0.0,
         "payment_count": 0,
@@ -209,14 +211,16 @@ def order_items_enriched(
         *[v.alias(k) for k, v in purchase_date_parts(F.col("order_purchase_timestamp")).items() if k != "order_purchase_year"],
     )
     c = customers.select("customer_id", "customer_unique_id", "customer_state")
-    o = o.join(c, "customer_id", "left")
+    o = pack_ids(o, "order_id", "customer_id").join(pack_ids(c, "customer_id", "customer_unique_id"), "customer_id", "left")
     p = products.select("product_id", "product_category_name", "product_category_name_english")
     s = sellers.select("seller_id", "seller_city", "seller_state")
+    sold = items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
     joined = (
-        items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
+        pack_ids(sold, "order_id", "product_id", "seller_id")
         .join(o, "order_id", "left")
-        .join(p, "product_id", "left")
-        .join(s, "seller_id", "left")
+        .join(pack_ids(p, "product_id"), "product_id", "left")
+        .join(pack_ids(s, "seller_id"), "seller_id", "left")
         .withColumn("item_total_value", F.col("price") + F.col("freight_value"))
     )
+    joined = unpack_ids(joined, "order_id", "product_id", "seller_id", "customer_unique_id")
     return joined.select(*ORDER_ITEMS_ENRICHED_COLUMNS)

@@ -16,7 +16,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martworks.functions import delay_bucket, exact_avg, installment_bucket, money_avg, money_sum, pct, round_half_even
+from martworks.functions import (
+    delay_bucket,
+    exact_avg,
+    installment_bucket,
+    money_avg,
+    money_sum,
+    pack_ids,
+    pct,
+    round_half_even,
+    unpack_ids,
+)
 from martworks.functions.buckets import DELAY_LABELS, bucket_position
 
 
@@ -35,7 +45,7 @@ def _sum_count(c: str) -> Column:
 
 def daily_sales(orders: DataFrame) -> DataFrame:
     """Sales per purchase day."""
-    return orders.groupBy("order_purchase_date").agg(
+    return pack_ids(orders, "order_id", "customer_unique_id").groupBy("order_purchase_date").agg(
         *_order_measures(),
         _sum_count("items_sold").alias("items_sold"),
         money_sum(F.col("product_revenue")).alias("product_revenue"),
@@ -47,7 +57,7 @@ def daily_sales(orders: DataFrame) -> DataFrame:
 
 def monthly_revenue(orders: DataFrame) -> DataFrame:
     """Revenue per purchase month, with review score and revenue per customer."""
-    monthly = orders.groupBy("order_purchase_month").agg(
+    monthly = pack_ids(orders, "order_id", "customer_unique_id").groupBy("order_purchase_month").agg(
         *_order_measures(),
         _sum_count("items_sold").alias("items_sold"),
         money_sum(F.col("product_revenue")).alias("product_revenue"),
@@ -72,8 +82,8 @@ def customer_lifetime_value(orders: DataFrame) -> DataFrame:
     def first_present(c: str) -> Column:
         return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), arrival)).alias(c)
 
-    return (
-        orders.where(F.col("customer_unique_id").isNotNull())
+    people = (
+        pack_ids(orders.where(F.col("customer_unique_id").isNotNull()), "order_id", "customer_unique_id")
         .groupBy("customer_unique_id")
         .agg(
             first_present("customer_state"),
@@ -89,6 +99,7 @@ def customer_lifetime_value(orders: DataFrame) -> DataFrame:
         )
         .withColumn("repeat_customer_flag", F.col("total_orders") > 1)
     )
+    return unpack_ids(people, "customer_unique_id")
 
 
 def _item_measures() -> list[Column]:
@@ -105,11 +116,11 @@ def _item_measures() -> list[Column]:
 def product_performance(items: DataFrame) -> DataFrame:
     """Sales per product and category; null keys are kept, a null English name becomes 'unknown'."""
     keys = ["product_id", "product_category_name", "product_category_name_english"]
-    grouped = items.groupBy(*keys).agg(
+    grouped = pack_ids(items, "order_id", "product_id", "seller_id").groupBy(*keys).agg(
         *_item_measures(),
         F.countDistinct("seller_id").alias("unique_sellers"),
     )
-    return grouped.withColumn(
+    return unpack_ids(grouped, "product_id").withColumn(
         "product_category_name_english",
         F.coalesce(F.col("product_category_name_english"), F.lit("unknown")),
     )
@@ -119,11 +130,13 @@ def seller_performance(items: DataFrame) -> DataFrame:
     """Sales per seller location; items of unknown sellers or null locations are left out."""
     keys = ["seller_id", "seller_city", "seller_state"]
     known = items.where(F.col("seller_id").isNotNull() & F.col("seller_city").isNotNull() & F.col("seller_state").isNotNull())
-    return known.groupBy(*keys).agg(
+    known = pack_ids(known, "order_id", "product_id", "seller_id", "customer_unique_id")
+    sellers = known.groupBy(*keys).agg(
         *_item_measures(),
         F.countDistinct("product_id").alias("unique_products"),
         F.countDistinct("customer_unique_id").alias("unique_customers"),
     )
+    return unpack_ids(sellers, "seller_id")
 
 
 def delivery_delay_analysis(orders: DataFrame) -> DataFrame:
@@ -133,7 +146,8 @@ def delivery_delay_analysis(orders: DataFrame) -> DataFrame:
     )
     delivered = delivered.where(F.col("customer_state").isNotNull() & F.col("delay_status").isNotNull())
     return (
-        delivered.groupBy("customer_state", "delay_status")
+        pack_ids(delivered, "order_id")
+        .groupBy("customer_state", "delay_status")
         .agg(
             F.countDistinct("order_id").alias("total_orders"),
             F.count_if(F.col("is_late_delivery")).alias("late_orders"),
@@ -149,8 +163,8 @@ def delivery_delay_analysis(orders: DataFrame) -> DataFrame:
 
 def payment_behavior(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Silver payment rows per payment type and installment bucket."""
-    scores = orders.select("order_id", "avg_review_score")
-    rows = payments.join(scores, "order_id", "left").withColumn(
+    scores = pack_ids(orders.select("order_id", "avg_review_score"), "order_id")
+    rows = pack_ids(payments, "order_id").join(scores, "order_id", "left").withColumn(
         "installment_bucket", installment_bucket(F.col("payment_installments"))
     )
     rows = rows.where(F.col("payment_type").isNotNull() & F.col("installment_bucket").isNotNull())
@@ -168,9 +182,9 @@ def review_score_analysis(reviews: DataFrame, orders: DataFrame) -> DataFrame:
     """Silver reviews per score and comment flag, with their orders' delivery figures."""
     facts = orders.select("order_id", "payment_value", "delivery_days", "delivery_delay_days", "is_late_delivery")
     rows = (
-        reviews.select("order_id", "review_score", "review_comment_message")
-        .join(facts, "order_id", "left")
-        .withColumn("has_comment", F.col("review_comment_message").isNotNull())
+        pack_ids(reviews, "order_id")
+        .select("order_id", "review_score", F.col("review_comment_message").isNotNull().alias("has_comment"))
+        .join(pack_ids(facts, "order_id"), "order_id", "left")
         .where(F.col("review_score").isNotNull())
     )
     return (
@@ -191,7 +205,8 @@ def regional_sales(orders: DataFrame) -> DataFrame:
     """Sales per customer state and city."""
     located = orders.where(F.col("customer_state").isNotNull() & F.col("customer_city").isNotNull())
     return (
-        located.groupBy("customer_state", "customer_city")
+        pack_ids(located, "order_id", "customer_unique_id")
+        .groupBy("customer_state", "customer_city")
         .agg(
             *_order_measures(),
             _sum_count("items_sold").alias("total_items"),

@@ -6,9 +6,10 @@ plus lineage) and the columns that give arrival order, and returns a
 ``dq_rule_id`` / ``dq_failure_reason`` of the first failed rule. The clean
 and rejected outputs are two filters of that one frame.
 
-Steps run in a fixed order per table. Deduplication comes first (except for
-geolocation, whose rows are normalised before one point per ZIP is kept), so
-an invalid first row of a key wins over a valid later one.
+Steps run in a fixed order per table. Deduplication comes before the rules, so
+an invalid first row of a key wins over a valid later one. Geolocation rows
+are normalised before one point per ZIP is kept; orders and reviews are typed
+before it, since times take less room in a shuffle than their text.
 """
 
 from __future__ import annotations
@@ -204,9 +205,8 @@ def prepare_customers(landed: DataFrame, order_by: Sequence[str] = LINEAGE) -> D
 
 def prepare_orders(landed: DataFrame, order_by: Sequence[str] = LINEAGE) -> DataFrame:
     spec = schemas.ORDERS
-    df = keep_first(read_tokens(landed, spec), ["order_id"], order_by)
     stamps = [c for c, t in spec.columns if isinstance(t, T.TimestampNTZType)]
-    df = parse_columns(df, timestamps=stamps)
+    df = keep_first(parse_columns(read_tokens(landed, spec), timestamps=stamps), ["order_id"], order_by)
     return _finish(df, spec, {"order_status": _lower("order_status")})
 
 
@@ -260,12 +260,12 @@ def prepare_payments(landed: DataFrame, order_by: Sequence[str] = LINEAGE) -> Da
 
 def prepare_reviews(landed: DataFrame, order_by: Sequence[str] = LINEAGE) -> DataFrame:
     spec = schemas.REVIEWS
-    df = keep_first(read_tokens(landed, spec), ["review_id"], order_by)
     df = parse_columns(
-        df,
+        read_tokens(landed, spec),
         integers=["review_score"],
         timestamps=["review_creation_date", "review_answer_timestamp"],
     )
+    df = keep_first(df, ["review_id"], order_by)
     return _finish(
         df,
         spec,
