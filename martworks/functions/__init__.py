@@ -8,6 +8,7 @@ from martworks.functions.buckets import (
     installment_bucket,
 )
 from martworks.functions.dates import elapsed_days, purchase_date_parts
+from martworks.functions.ids import pack_ids, unpack_ids
 from martworks.functions.money import (
     by_cents,
     cents,
@@ -47,6 +48,7 @@ __all__ = [
     "money_grand_total",
     "money_sum",
     "null_if_token",
+    "pack_ids",
     "pad_zip",
     "parse_double",
     "parse_integer",
@@ -59,4 +61,5 @@ __all__ = [
     "strip",
     "strip_lower",
     "strip_upper",
+    "unpack_ids",
 ]

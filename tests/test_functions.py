@@ -12,6 +12,7 @@ from martworks.functions import (
     elapsed_days,
     installment_bucket,
     null_if_token,
+    pack_ids,
     pad_zip,
     parse_double,
     parse_integer,
@@ -21,6 +22,7 @@ from martworks.functions import (
     round_half_even,
     strip,
     strip_lower,
+    unpack_ids,
 )
 from martworks.functions.parse import parse_columns
 
@@ -142,3 +144,12 @@ def test_money_sums_and_means_keep_every_amount(spark, amounts, total, mean):
     got = df.agg(money_sum(F.col("v")), money_avg(F.col("v"))).first()
     assert got[0] == pytest.approx(total)
     assert got[1] == (None if mean is None else pytest.approx(mean))
+
+
+def test_packed_ids_stay_different_and_come_back(spark):
+    digits = "00ff" * 8
+    ids = [digits, digits.upper(), digits[:-1], digits + "00", "", "o1", "fifteen bytes..", "sixteen bytes...", "é" * 8, "x" * 32, None]
+    packed = pack_ids(spark.createDataFrame([(i, i) for i in ids], "order_id string, text string"))
+    assert packed.select("order_id").distinct().count() == len(ids)
+    assert packed.where(f"text = '{digits}'").select(F.octet_length("order_id")).first()[0] == 16
+    assert unpack_ids(packed).where("order_id <=> text").count() == len(ids)

@@ -57,3 +57,8 @@ def test_order_grain_join_shuffles_orders_once_by_order_id(spark, data_dir):
     assert len(order_exchanges) == 4  # orders' keep-first, then one per payments, items and reviews summary
     assert plan.count("SortMergeJoin") == 4
     assert "WindowGroupLimit" in plan
+
+
+def test_sliced_measures_shuffle_packed_ids(spark, data_dir):
+    plan = _plan(catalog.kpi_sliced(spark, f"{data_dir}/sf0.001"))
+    assert all(f"unhex({c}#" in plan for c in ("order_id", "customer_id", "customer_unique_id", "product_id", "seller_id"))
