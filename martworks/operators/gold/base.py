@@ -190,18 +190,8 @@ def orders_enriched(base: DataFrame) -> DataFrame:
     return base.select(*ORDERS_ENRICHED_COLUMNS)
 
 
-def order_items_enriched(
-    items: DataFrame,
-    orders: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
-    sellers: DataFrame,
-) -> DataFrame:
-    """Item-grain base table: each item with its order, customer, product dimension and seller.
-
-    ``products`` is the product dimension. Items of unknown orders, products
-    or sellers keep null attributes; repeated right-side keys repeat the item.
-    """
+def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each order with its dates and its customer: what the item grain takes from the order-grain base table."""
     o = orders.select(
         "order_id",
         "customer_id",
@@ -209,7 +199,19 @@ def order_items_enriched(
         *[v.alias(k) for k, v in purchase_date_parts(F.col("order_purchase_timestamp")).items() if k != "order_purchase_year"],
     )
     c = customers.select("customer_id", "customer_unique_id", "customer_state")
-    o = o.join(c, "customer_id", "left")
+    return o.join(c, "customer_id", "left")
+
+
+def order_items_enriched(items: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Item-grain base table: each item with its order, customer, product dimension and seller.
+
+    ``orders`` is the order-grain base table or ``orders_with_customers``,
+    ``products`` the product dimension. Items of unknown orders, products
+    or sellers keep null attributes; repeated right-side keys repeat the item.
+    """
+    o = orders.select(
+        "order_id", "order_status", "order_purchase_date", "order_purchase_month", "customer_unique_id", "customer_state"
+    )
     p = products.select("product_id", "product_category_name", "product_category_name_english")
     s = sellers.select("seller_id", "seller_city", "seller_state")
     joined = (

@@ -117,13 +117,10 @@ class Marketplace:
         if self._items is not None:
             return self._items
         s = self.silver
-        return gold_base.order_items_enriched(
-            s.table("order_items"),
-            s.table("orders"),
-            s.table("customers"),
-            self.product_dim,
-            s.table("sellers"),
-        )
+        orders = self._orders
+        if orders is None:
+            orders = gold_base.orders_with_customers(s.table("orders"), s.table("customers"))
+        return gold_base.order_items_enriched(s.table("order_items"), orders, self.product_dim, s.table("sellers"))
 
     def mart(self, name: str) -> DataFrame:
         if name == "payment_behavior":

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martworks.operators.analytics import measures, queries, reports
 from martworks.operators.ranking import dense_rank_desc, exact_median
-from martworks.plans.model import Marketplace, RawSilver
+from martworks.plans.model import Marketplace, RawSilver, StoredSilver
 from martworks.schemas import TABLES
 from tests.conftest import landed
 
@@ -65,6 +65,19 @@ def test_children_do_not_multiply_order_sums(spark):
     assert (row.avg_review_score, row.review_count, row.has_review_comment) == (4.5, 2, True)
 
 
+def test_item_grain_is_built_on_stored_orders(spark):
+    m = lake(
+        spark,
+        orders=[_order("o1", "c1", "2017-01-01 10:00:00"), _order("o2", "c2", "2017-02-01 10:00:00")],
+        customers=[_customer("c1", "u1"), _customer("c1", "u2", state="RJ")],
+        order_items=[_item("o1", "1", "4.00"), _item("o2", "1", "5.00"), _item("o3", "1", "6.00")],
+    )
+    others = {name: m.silver.table(name) for name in TABLES if name not in ("orders", "customers")}
+    stored = Marketplace(StoredSilver(others.__getitem__), orders=m.orders)
+    assert sorted(stored.items.collect(), key=str) == sorted(m.items.collect(), key=str)
+    assert stored.items.count() == 4
+
+
 def test_day_counts_and_late_flag(spark):
     m = lake(
         spark,
