@@ -158,14 +158,17 @@ def read_tokens(landed: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def with_row_key(landed: DataFrame, spec: TableSpec) -> DataFrame:
-    """``landed`` with a ``ROW_KEY`` that two rows share exactly if the table's cleaner keeps only one of them."""
+    """``landed`` with a ``ROW_KEY`` that two rows share exactly if the table's cleaner keeps only one of them.
+
+    It is a hash of 128 bits of the landed text, so ids must not be packed yet.
+    """
     texts = [null_if_token_sql(c) for c in spec.column_names]
     if spec.name in KEY_COLUMNS:
         texts = [null_if_token_sql(KEY_COLUMNS[spec.name])]
     if spec.name == "geolocation":
         texts = [f"lpad({t}, greatest(length({t}), 5), '0')" for t in texts]
     named = ", ".join(f"'{i}', {text}" for i, text in enumerate(texts))
-    return landed.withColumn(ROW_KEY, F.expr(f"sha2(to_json(named_struct({named})), 256)"))
+    return landed.withColumn(ROW_KEY, F.expr(f"unhex(left(sha2(to_json(named_struct({named})), 256), 32))"))
 
 
 def _finish(df: DataFrame, spec: TableSpec, typed: dict[str, str]) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martworks.operators.gold import base as gold_base
+from martworks.functions import pack_ids, unpack_ids
 from martworks.operators.gold.marts import MARTS, in_report_order
 from martworks.operators.quality import clock_literal
 from martworks.operators.silver.cleaners import CLEANERS, ROW_KEY, with_row_key
@@ -46,6 +46,10 @@ MART_GROUPS = {
     "seller_performance": ("items", ["seller_id"]),
 }
 
+#: From this share of changed orders on, Gold is built anew. Each order also has rows in four other tables, so a batch
+#: that large touches nearly all of them, and picking them out would cost more than it saves.
+MOST_ORDERS = 0.4
+
 
 def _matching(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Rows of ``df`` that have (``left_semi``) or lack (``left_anti``) a row in ``keys``; nulls equal nulls."""
@@ -54,7 +58,10 @@ def _matching(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 
 class _Lake:
-    """The current tables of a lake at the start of a refresh, and the versions it has written since."""
+    """The current tables of a lake at the start of a refresh, and the versions it has written since.
+
+    Ids are packed between a read and a write.
+    """
 
     def __init__(self, spark: SparkSession, ctx: jobs.RunContext) -> None:
         self.spark, self.ctx = spark, ctx
@@ -64,12 +71,16 @@ class _Lake:
 
     def read(self, layer: str, table: str) -> DataFrame | None:
         path = self.paths[layer].get(table)
-        return path and self.spark.read.parquet(path)
+        return path and pack_ids(self.spark.read.parquet(path))
 
     def write(self, df: DataFrame, layer: str, table: str) -> DataFrame:
-        version = sinks.write_version(df, self.ctx.lake, layer, table, self.ctx.run_id)
+        version = sinks.write_version(unpack_ids(df), self.ctx.lake, layer, table, self.ctx.run_id)
         self.versions.append(version)
-        return self.spark.read.schema(df.schema).parquet(version.path)
+        return pack_ids(self.spark.read.schema(df.schema).parquet(version.path))
+
+    def rows(self, layer: str, table: str) -> int:
+        """Rows that this refresh has written of a table."""
+        return sum(v.rows for v in self.versions if (v.layer, v.table) == (layer, table))
 
 
 def _uncommitted(lake: _Lake) -> dict[str, list[str]]:
@@ -112,7 +123,7 @@ def _clean(lake: _Lake, spec: TableSpec, batch_ids: Sequence[str]) -> DataFrame:
     """Clean new Bronze rows and let them join or replace the kept ones; returns the Silver rows that came or went."""
     landed = _batches(lake, spec, batch_ids)
     columns = [*spec.column_names, *LINEAGE, ROW_KEY, *TAGS]
-    found = CLEANERS[spec.name].tagged(with_row_key(landed, spec)).select(*columns)
+    found = CLEANERS[spec.name].tagged(pack_ids(with_row_key(landed, spec))).select(*columns)
     files = landed.select("source_file_name", "batch_id").distinct()
     silver, rejected = lake.read("silver", spec.name), lake.read("rejected", spec.name)
     kept = None
@@ -159,13 +170,13 @@ def _touched_orders(silver: Callable[[str], DataFrame], changes: dict[str, DataF
 def _rebuild_gold(lake: _Lake, changes: dict[str, DataFrame]) -> None:
     """Recompute the base rows of touched orders and the mart groups they are or were in."""
     written = {v.table: v.path for v in lake.versions if v.layer == "silver"}
-    silver = lambda name: lake.spark.read.parquet(written.get(name) or lake.paths["silver"][name])
+    silver = lambda name: pack_ids(lake.spark.read.parquet(written.get(name) or lake.paths["silver"][name]))
     old = {"orders": lake.read("gold_base", "orders"), "items": lake.read("gold_base", "order_items")}
     names = {"orders": "orders", "items": "order_items"}
-    if not old["orders"]:
-        model = Marketplace(StoredSilver(silver))
-        base = {k: lake.write(getattr(model, k), "gold_base", v) for k, v in names.items()}
-        groups = {}
+    whole = not old["orders"] or lake.rows("changes", "orders") >= MOST_ORDERS * lake.rows("silver", "orders") > 0
+    if whole:
+        model = jobs.with_stored_base(StoredSilver(silver), lambda df, name: lake.write(df, "gold_base", name))
+        base, groups = {"orders": model.orders, "items": model.items}, {}
     else:
         ids = dict(zip(names, _touched_orders(silver, changes), strict=True))
         ids = {k: lake.write(v, "touched", names[k]) for k, v in ids.items()}
@@ -182,7 +193,7 @@ def _rebuild_gold(lake: _Lake, changes: dict[str, DataFrame]) -> None:
 
     def build(name: str) -> None:
         mart = lake.read("gold", name)
-        if mart and name in MART_GROUPS:
+        if mart and not whole and name in MART_GROUPS:
             table, keys = MART_GROUPS[name]
             touched = groups[table].select(*keys).distinct()
             fresh = MARTS[name](_matching(base[table], touched, "left_semi"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 from datetime import datetime
 
@@ -74,3 +75,22 @@ def test_late_file_replaces_the_first_row_of_an_order(spark):
     assert sinks.read_current(spark, lake, "silver", "orders").select("order_status").collect() == [("shipped",)]
     daily = sinks.read_current(spark, lake, "gold", "daily_sales").select(F.col("order_purchase_date").cast("string"), "total_orders")
     assert daily.collect() == [("2018-01-31", 1)]
+
+
+def test_gold_is_built_anew_only_when_a_batch_changes_many_orders(spark):
+    empty = {name: spark.createDataFrame([], spec.raw_schema) for name, spec in TABLES.items()}
+    lake = tempfile.mkdtemp(prefix="martworks-lake-")
+
+    def take(file, day, ids):
+        values = {"customer_id": "c1", "order_status": "shipped", "order_purchase_timestamp": f"{day} 10:00:00"}
+        rows = [(*[{**values, "order_id": i}.get(c) for c in TABLES["orders"].column_names], file, 2) for i in ids]
+        batch = spark.createDataFrame(rows, TABLES["orders"].raw_schema)
+        incremental.refresh(spark, lambda name: batch if name == "orders" else empty[name], jobs.RunContext.start(lake))
+        daily = sinks.read_current(spark, lake, "gold", "daily_sales").select(F.col("order_purchase_date").cast("string"), "total_orders")
+        picked = os.listdir(f"{lake}/touched/orders") if os.path.exists(f"{lake}/touched") else []
+        return sorted(map(tuple, daily.collect())), len(picked)
+
+    orders = [f"{i:032x}" for i in range(4)]
+    assert take("orders_3.csv", "2018-02-03", orders) == ([("2018-02-03", 4)], 0)
+    assert take("orders_2.csv", "2018-02-02", orders[:1]) == ([("2018-02-02", 1), ("2018-02-03", 3)], 1)
+    assert take("orders_1.csv", "2018-02-01", orders[1:]) == ([("2018-02-01", 3), ("2018-02-02", 1)], 1)
